@@ -27,15 +27,25 @@ def _maybe_current(df: DataFrame, current_only: bool) -> DataFrame:
 
 
 def sales_lines(orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Item rows joined to their order, product and category (inner joins).
+    """Sale facts joined to their order, product and category (inner joins).
 
     ``orders`` and ``items`` are the versions to count; NULL keys never match.
+    Items meet orders on ``order_id`` and are summed per (order day, product,
+    customer) before the product and category lookups join, so a best-selling
+    product reaches that join as one row per day and buyer, not one per line.
+    Every consumer sums ``quantity`` and ``amount`` and counts distinct
+    ``customer_id``, which these partial rows preserve exactly.
     """
     o = orders.select("order_id", "order_date", "customer_id")
     i = items.select("order_id", "product_id", "quantity", line_amount("price", "quantity").alias("amount"))
+    facts = (
+        i.join(o, "order_id")
+        .groupBy("order_date", "product_id", "customer_id")
+        .agg(F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"))
+    )
     p = products.select("product_id", F.col("name").alias("product_name"), "category_id")
     c = categories.select("category_id", F.col("name").alias("category_name"))
-    return i.join(o, "order_id").join(p, "product_id").join(c, "category_id")
+    return facts.join(p, "product_id").join(c, "category_id")
 
 
 def sales_from_lines(lines: DataFrame) -> DataFrame:
@@ -99,7 +109,7 @@ def customer_engagement(
             F.max("order_date").alias("last_date"),
         )
     )
-    people = current(customers).groupBy("customer_id", F.col("name").alias("customer_name")).agg()
+    people = current(customers).select("customer_id", F.col("name").alias("customer_name")).distinct()
     as_of_date = F.lit(as_of).cast("date")
     joined = people.join(per_customer, "customer_id", "left")
     total_orders = default_zero("total_orders")
