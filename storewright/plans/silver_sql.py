@@ -149,7 +149,9 @@ def history_ctes(table: str, null_safe: bool = False, name: str | None = None, b
     typed = ", ".join(f"{expr} AS {c}" for c, expr in spec["typed"].items())
     present = " AND ".join(f"{k} IS NOT NULL" for k in keys)
     part = ", ".join(keys)
-    order = ", ".join(f"{c} DESC NULLS LAST" for c in spec["prefer"])
+    # The stated preference first, then the remaining columns, so a pick is always deterministic.
+    rank_cols = list(spec["prefer"]) + [c for c in cols if c not in spec["prefer"]]
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in rank_cols)
     on = " AND ".join(f"s.{k} = w.{k}" for k in keys)
     if null_safe:
         differs = " OR ".join(f"w.cur_{c} IS DISTINCT FROM s.{c}" for c in tracked)
