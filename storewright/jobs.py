@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from storewright.functions.files import archive_parts
 from storewright.functions.times import parse_instant, parse_instant_date
 from storewright.operators.history import current, valid_at
-from storewright.plans import control, gold, reports
-from storewright.plans.silver import Silver, history, lookup
-from storewright.session import use_utc
+from storewright.plans import control, gold, reports, warehouse
+from storewright.plans.silver import Silver, bronze_for, history, lookup
+from storewright.session import new_work_dir, use_utc
+from storewright.sinks.store import TableStore
 from storewright.sources.landed import (
     bronze_extract,
     read_extract,
@@ -350,3 +351,56 @@ def refresh_bronze(spark: SparkSession, root: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# ---------------------------------------------------------------- warehouse
+
+def _bronze(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {t: bronze_for(spark, root, t) for t in warehouse.SILVER_ORDER}
+
+
+def _fresh_store(spark: SparkSession, purpose: str) -> TableStore:
+    return TableStore(spark, new_work_dir(spark, purpose))
+
+
+def order_items_daily_merge(spark: SparkSession, root: str, day: str = MERGE_DAY) -> DataFrame:
+    """One day's upsert of order lines into a history built from all earlier batches.
+
+    Builds the history from the batches before ``day`` in a fresh store, then
+    applies the batch of ``day`` and returns the versions that run closed or
+    opened, read back from its commit.
+    """
+    use_utc(spark)
+    store = _fresh_store(spark, "order-items-merge")
+    bronze = read_extract(spark, root, "order_items")
+    merge_day = F.lit(day).cast("date")
+    first = warehouse.apply_pending(store, "order_items", bronze.filter(F.col("batch_date") < merge_day))
+    result = warehouse.apply_pending(store, "order_items", bronze.filter(F.col("batch_date") == merge_day))
+    if not result.applied:
+        raise ValueError(f"no batch landed on {day}; history holds {len(first.applied)} batches")
+    cols = ["action", *warehouse.HISTORIES["order_items"].output_columns]
+    return warehouse.touched_versions(store, "order_items", result).select(*cols)
+
+
+def refresh_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Build the eight silver tables in a fresh store; rows, active and quarantined rows per table."""
+    use_utc(spark)
+    store = _fresh_store(spark, "silver")
+    bronze = _bronze(spark, root)
+    warehouse.refresh_silver(store, bronze)
+    return warehouse.silver_counts(spark, warehouse.silver_tables(store, bronze))
+
+
+def daily_refresh(spark: SparkSession, root: str, as_of: str = RUN_DATE) -> DataFrame:
+    """Bronze, silver and the five gold marts in a fresh store; rows per mart."""
+    use_utc(spark)
+    store = _fresh_store(spark, "warehouse")
+    bronze = _bronze(spark, root)
+    warehouse.refresh_silver(store, bronze)
+    marts = warehouse.refresh_gold(store, warehouse.silver_tables(store, bronze), as_of)
+    frames = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("mart"), "row_count")
+              for n, df in marts.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

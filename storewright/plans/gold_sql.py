@@ -161,3 +161,15 @@ GROUP BY p.product_id, p.name""",
 
 CUSTOMER_REVIEWS_SUMMARY_SQL = _reviews(False)
 CUSTOMER_REVIEWS_SUMMARY_CURRENT_SQL = _reviews(True)
+
+# Rows of each of the five marts in their default form.
+DAILY_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS mart, count(*) AS row_count FROM ({sql})"
+    for name, sql in (
+        ("sales_summary", SALES_SUMMARY_SQL),
+        ("customer_engagement", CUSTOMER_ENGAGEMENT_SQL),
+        ("product_performance", PRODUCT_PERFORMANCE_SQL),
+        ("supplier_analysis", SUPPLIER_ANALYSIS_SQL),
+        ("customer_reviews_summary", CUSTOMER_REVIEWS_SUMMARY_SQL),
+    )
+)

@@ -130,13 +130,20 @@ HISTORY_TABLES = {
 }
 
 
-def history_ctes(table: str, null_safe: bool = False, name: str | None = None, before: str | None = None) -> str:
+def history_ctes(
+    table: str,
+    null_safe: bool = False,
+    name: str | None = None,
+    before: str | None = None,
+    prefix: str | None = None,
+) -> str:
     """CTEs ending in ``silver_<table>`` (or ``name``): the history after all batches.
 
-    ``before`` (a date literal) keeps only batches dated before it.
+    ``before`` (a date literal) keeps only batches dated before it; ``prefix``
+    names the helper CTEs so two histories of one table can share a statement.
     """
     spec = HISTORY_TABLES[table]
-    t = f"h_{table}"
+    t = prefix or f"h_{table}"
     keys, tracked = spec["keys"], spec["tracked"]
     cols = list(spec["typed"])
     if table == "customer_reviews":
@@ -239,3 +246,34 @@ CUSTOMERS_AS_OF_SQL = with_histories(
     "WHERE effective_start_date <= TIMESTAMP '2025-04-01 00:00:00' "
     "AND (effective_end_date IS NULL OR effective_end_date > TIMESTAMP '2025-04-01 00:00:00')",
 )
+
+# One day's merge of order lines: the history through that day's batch; the
+# versions whose validity ends at the day's apply time were closed by it,
+# those starting then were opened by it.
+_MERGE_AT = "TIMESTAMP '2025-06-30 05:00:00'"
+_ITEM_COLS = "order_item_id, order_id, product_id, quantity, price, updated_at, effective_start_date, effective_end_date, is_active"
+ORDER_ITEMS_DAILY_MERGE_SQL = f"""WITH RECURSIVE {history_ctes('order_items', name='merged', before='2025-07-01')}
+SELECT 'closed' AS action, {_ITEM_COLS} FROM merged
+WHERE effective_end_date = {_MERGE_AT} AND effective_start_date < {_MERGE_AT}
+UNION ALL
+SELECT 'opened' AS action, {_ITEM_COLS} FROM merged WHERE effective_start_date = {_MERGE_AT}"""
+
+
+def _silver_count(table: str, has_active: bool, has_flag: bool) -> str:
+    active = "count_if(is_active)" if has_active else "CAST(NULL AS BIGINT)"
+    flag = "count_if(is_quarantined)" if has_flag else "CAST(NULL AS BIGINT)"
+    return (
+        f"SELECT '{table}' AS table_name, count(*) AS total_rows, {active} AS active_rows, "
+        f"{flag} AS quarantined_rows FROM silver_{table}"
+    )
+
+
+# Rows, active rows and quarantined rows of the eight silver tables.
+REFRESH_SILVER_SQL = with_histories(
+    list(HISTORY_TABLES),
+    "\nUNION ALL\n".join(
+        [_silver_count(t, True, HISTORY_TABLES[t]["quarantine"] is not None) for t in HISTORY_TABLES]
+        + [_silver_count(t, False, True) for t in ("categories", "products", "suppliers")]
+    ),
+    LOOKUP_CTES,
+)

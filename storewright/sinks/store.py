@@ -63,7 +63,12 @@ class TableStore:
     def commits(self, table: str) -> list[Commit]:
         """All committed versions of a table, oldest first (one small row each)."""
         try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path(table)).collect()
+            rows = (
+                self.spark.read.schema(COMMIT_SCHEMA)
+                .option("recursiveFileLookup", "true")
+                .parquet(self._commits_path(table))
+                .collect()
+            )
         except AnalysisException:
             return []
         return sorted(

@@ -62,6 +62,9 @@ CASES = {
     "audit_reconciliation": (jobs.audit_reconciliation, reports_sql.AUDIT_RECONCILIATION_SQL),
     "landing_archive": (jobs.landing_archive, reports_sql.LANDING_ARCHIVE_SQL),
     "refresh_bronze": (jobs.refresh_bronze, reports_sql.REFRESH_BRONZE_SQL),
+    "order_items_daily_merge": (jobs.order_items_daily_merge, silver_sql.ORDER_ITEMS_DAILY_MERGE_SQL),
+    "refresh_silver": (jobs.refresh_silver, silver_sql.REFRESH_SILVER_SQL),
+    "daily_refresh": (jobs.daily_refresh, gold_sql.DAILY_REFRESH_SQL),
 }
 
 EXPORTS = ("sf0.001", "odd")
