@@ -9,18 +9,23 @@ parameters with the values of the daily run this export was cut for.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storewright.functions.files import archive_parts
+from storewright.functions.files import archive_parts, batch_date_of
 from storewright.functions.times import parse_instant, parse_instant_date
 from storewright.operators.history import current, valid_at
-from storewright.plans import control, gold, reports, warehouse
+from storewright.plans import control, gold, ingest, reports, warehouse
 from storewright.plans.silver import Silver, bronze_for, history, lookup
 from storewright.session import new_work_dir, use_utc
+from storewright.sinks.landing import land_json, read_landed_json
 from storewright.sinks.store import TableStore
+from storewright.sources.database import ExportedTables
 from storewright.sources.landed import (
     bronze_extract,
+    landed_schema,
     read_extract,
     read_load_audit,
     read_load_config,
@@ -35,6 +40,7 @@ RUN_DATE = "2025-07-02"
 RUN_AT = "2025-07-02 05:00:00"
 AS_OF_INSTANT = "2025-04-01 00:00:00"
 MERGE_DAY = "2025-06-30"
+REVIEW_DAY = "2025-06-30"
 EXTRACT_SINCE = "2025-06-01 00:00:00"
 
 HISTORY_TABLES = ("customers", "orders", "order_items", "product_suppliers", "customer_reviews")
@@ -404,3 +410,109 @@ def daily_refresh(spark: SparkSession, root: str, as_of: str = RUN_DATE) -> Data
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# ---------------------------------------------------------------- ingest
+
+def _instant(text: str) -> dt.datetime:
+    """A UTC instant from ``yyyy-MM-dd HH:mm:ss`` text."""
+    return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+
+
+def _export_source(spark: SparkSession, root: str) -> ExportedTables:
+    """The shop database as exported next to the landing data (``shop_<table>``)."""
+    return ExportedTables(spark, root, prefix="shop_")
+
+
+def _extract_batch(spark: SparkSession, df: DataFrame, table: str, change=None) -> DataFrame:
+    paths = ingest.LandingPaths.under(new_work_dir(spark, f"extract-{table}"))
+    landed = land_json(df, paths.landing, table, _instant(RUN_AT), change=change)
+    return spark.read.schema(df.schema).json(landed.path)
+
+
+def incremental_extract(spark: SparkSession, root: str, since: str = EXTRACT_SINCE) -> DataFrame:
+    """Order lines changed strictly after ``since``, landed as one JSON batch and read back."""
+    use_utc(spark)
+    source = _export_source(spark, root)
+    df = source.scan("order_items", "updated_at", _instant(since))
+    return _extract_batch(spark, df, "order_items", source.change_time("updated_at"))
+
+
+def full_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Every product row, landed as one JSON batch and read back."""
+    use_utc(spark)
+    return _extract_batch(spark, _export_source(spark, root).scan("products"), "products")
+
+
+def _ingest_database(spark: SparkSession, root: str, database: str, paths=None) -> ingest.IngestRun:
+    paths = paths or ingest.LandingPaths.under(new_work_dir(spark, f"ingest-{database}"))
+    return ingest.ingest_tables(
+        spark,
+        read_load_config(spark, root),
+        _export_source(spark, root),
+        paths,
+        _instant(RUN_AT),
+        database,
+        earlier_audit=read_load_audit(spark, root),
+    )
+
+
+def ingest_retailer_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Audit rows of the day's shop-database extract (failed tables included)."""
+    use_utc(spark)
+    return _ingest_database(spark, root, "retail").audit
+
+
+def ingest_supplier_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Audit rows of the day's supplier-database extract (failed tables included)."""
+    use_utc(spark)
+    return _ingest_database(spark, root, "supply").audit
+
+
+def ingest_review_feed(spark: SparkSession, root: str, day: str = REVIEW_DAY) -> DataFrame:
+    """The review rows landed as the day's snapshot, from the recorded service responses."""
+    use_utc(spark)
+    paths = ingest.LandingPaths.under(new_work_dir(spark, "ingest-reviews"))
+    landed, _ = ingest.ingest_reviews(
+        spark, read_review_feed(spark, root), paths, dt.date.fromisoformat(day), _instant(RUN_AT)
+    )
+    return landed
+
+
+def _with_landed(spark: SparkSession, root: str, landing: str) -> dict[str, DataFrame]:
+    """Bronze over the export's landed batches plus the batches a run just landed."""
+    out = {}
+    for t in warehouse.SILVER_ORDER:
+        df = bronze_for(spark, root, t)
+        if t != "customer_reviews":
+            new = read_landed_json(spark, landing, t, EXTRACT_SCHEMAS[t])
+            new = new.select(*landed_schema(t).fieldNames()).withColumn("batch_date", batch_date_of("source_file"))
+            df = df.unionByName(new)
+        out[t] = df
+    return out
+
+
+def daily_run(spark: SparkSession, root: str, day: str = REVIEW_DAY, strict: bool = False) -> DataFrame:
+    """The three ingests, then the warehouse refresh over all landed batches; the day's audit rows.
+
+    With ``strict`` the run raises at the end when any table failed, after
+    the refresh has run over what did land.
+    """
+    use_utc(spark)
+    work = new_work_dir(spark, "daily-run")
+    paths = ingest.LandingPaths.under(work)
+    at = _instant(RUN_AT)
+    retail = ingest.retry_step(lambda: _ingest_database(spark, root, "retail", paths))
+    supply = ingest.retry_step(lambda: _ingest_database(spark, root, "supply", paths))
+    _, reviews = ingest.retry_step(
+        lambda: ingest.ingest_reviews(spark, read_review_feed(spark, root), paths, dt.date.fromisoformat(day), at)
+    )
+    store = TableStore(spark, f"{work.rstrip('/')}/warehouse")
+    bronze = _with_landed(spark, root, paths.landing)
+    ingest.retry_step(lambda: warehouse.refresh_silver(store, bronze))
+    ingest.retry_step(lambda: warehouse.refresh_gold(store, warehouse.silver_tables(store, bronze), RUN_DATE))
+    audit = retail.audit.unionByName(supply.audit).unionByName(reviews.audit)
+    if strict:
+        for run in (retail, supply, reviews):
+            run.raise_for_failures()
+    return audit

@@ -10,7 +10,7 @@ import pytest
 
 import oracle
 from storewright import jobs
-from storewright.plans import gold_sql, reports_sql, silver_sql
+from storewright.plans import gold_sql, ingest_sql, reports_sql, silver_sql
 
 CASES = {
     "silver_customers": (jobs.silver_customers, silver_sql.SILVER_CUSTOMERS_SQL),
@@ -65,6 +65,12 @@ CASES = {
     "order_items_daily_merge": (jobs.order_items_daily_merge, silver_sql.ORDER_ITEMS_DAILY_MERGE_SQL),
     "refresh_silver": (jobs.refresh_silver, silver_sql.REFRESH_SILVER_SQL),
     "daily_refresh": (jobs.daily_refresh, gold_sql.DAILY_REFRESH_SQL),
+    "incremental_extract": (jobs.incremental_extract, ingest_sql.INCREMENTAL_EXTRACT_SQL),
+    "full_extract": (jobs.full_extract, ingest_sql.FULL_EXTRACT_SQL),
+    "ingest_retailer_tables": (jobs.ingest_retailer_tables, ingest_sql.INGEST_RETAILER_TABLES_SQL),
+    "ingest_supplier_tables": (jobs.ingest_supplier_tables, ingest_sql.INGEST_SUPPLIER_TABLES_SQL),
+    "ingest_review_feed": (jobs.ingest_review_feed, ingest_sql.INGEST_REVIEW_FEED_SQL),
+    "daily_run": (jobs.daily_run, ingest_sql.DAILY_RUN_SQL),
 }
 
 EXPORTS = ("sf0.001", "odd")
