@@ -4,7 +4,7 @@ Plain Parquet has no ``MERGE`` and no atomic replace, so every write goes to
 a fresh folder and becomes visible only when a one-row commit record is
 written after it:
 
-``<root>/<table>/data/<attempt>/``      the rows of one write attempt
+``<root>/<table>/data/attempt=<id>/``  the rows of one write attempt
 ``<root>/<table>/_commits/<attempt>/``  its commit record (sequence number,
                                         data folder, applied batch dates)
 
@@ -81,7 +81,7 @@ class TableStore:
 
     def _new_attempt(self, table: str) -> tuple[str, str]:
         attempt = uuid.uuid4().hex
-        return attempt, _join(self.root, table, "data", attempt)
+        return attempt, _join(self.root, table, "data", f"attempt={attempt}")
 
     def _commit(self, table: str, attempt: str, data: str, applied) -> Commit:
         last = self.last_commit(table)
@@ -133,8 +133,12 @@ class TableStore:
         cols = [f.name for f in schema.fields]
         active = self.spark.read.schema(schema).parquet(_join(last.data, "slice=active")).select(*cols)
         closed_paths = [_join(c.data, "slice=closed") for c in commits]
+        # One scan over the closed slices of all commits: attempt folders are
+        # named ``attempt=<id>``, so with the data folder as base path every
+        # slice has the same partition layout.
         closed = (
             self.spark.read.schema(schema)
+            .option("basePath", _join(self.root, table, "data"))
             .option("ignoreMissingFiles", "true")
             .parquet(*closed_paths)
             .select(*cols)
@@ -159,7 +163,9 @@ class TableStore:
         """Write one apply run: the versions it closed and the whole new active slice."""
         attempt, data = self._new_attempt(table)
         rows = closed.withColumn("slice", F.lit("closed")).unionByName(active.withColumn("slice", F.lit("active")))
-        # Both slices are always present so readers never miss a folder.
+        # Both slices are always present so readers never miss a folder.  An
+        # empty slice gets an empty file in the same folder layout (a NULL
+        # partition), so slices of many commits can be read together.
         _layout(rows, ("slice",) + tuple(partition_by), cluster_by).write.mode("errorifexists").partitionBy(
             "slice", *partition_by
         ).parquet(data)
@@ -168,8 +174,9 @@ class TableStore:
             try:
                 self.spark.read.parquet(marker).schema
             except AnalysisException:
+                target = _join(marker, *[f"{p}=__HIVE_DEFAULT_PARTITION__" for p in partition_by])
                 self.spark.createDataFrame([], closed.drop(*partition_by).schema).write.mode("errorifexists").parquet(
-                    marker
+                    target
                 )
         return self._commit(table, attempt, data, applied)
 
