@@ -516,3 +516,15 @@ def daily_run(spark: SparkSession, root: str, day: str = REVIEW_DAY, strict: boo
         for run in (retail, supply, reviews):
             run.raise_for_failures()
     return audit
+
+
+# ---------------------------------------------------------------- review model
+
+def review_rating_model(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out and training metrics of the text-to-rating-class model over the latest review states."""
+    from storewright.plans import review_model
+
+    use_utc(spark)
+    reviews = reports.current_reviews(decode_payloads(read_review_feed(spark, root)))
+    _, metrics = review_model.train_and_evaluate(reviews)
+    return metrics
