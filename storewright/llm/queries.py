@@ -6,10 +6,12 @@ Each function takes a Spark session and the folder that holds the tables.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import storewright
 from storewright.llm import chat, embedding_dedup, jaccard_join, language, mixing, packing, secrets, toxicity, warc
 from storewright.llm import nearest as vectors
 from storewright.llm.storage import table
@@ -24,6 +26,8 @@ TOXIC_FROM = 0.7
 def ready(spark: SparkSession) -> None:
     use_utc(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    # Workers on this machine find the package where this process does; a cluster has it installed or shipped.
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(storewright.__file__).parents[1]))
 
 
 def _fold(parts: int) -> Column:

@@ -178,10 +178,19 @@ def _fit_curve(rows: pd.DataFrame) -> np.ndarray:
     """Logistic regression by Newton steps, held near the prior curve."""
     x = np.column_stack([np.ones(len(rows)), rows["total"], rows["density"]]).astype(float)
     y, curve = rows["toxic"].to_numpy(float), PRIOR_CURVE.copy()
-    for _ in range(25):
+
+    def loss(c: np.ndarray) -> float:
+        return np.logaddexp(0, np.where(y == 1, -1, 1) * (x @ c)).sum() + PRIOR_FIRMNESS / 2 * ((c - PRIOR_CURVE) ** 2).sum()
+
+    for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30)))
         gradient = x.T @ (y - p) - PRIOR_FIRMNESS * (curve - PRIOR_CURVE)
-        curve = curve + np.linalg.solve((x.T * (p * (1 - p))) @ x + PRIOR_FIRMNESS * np.eye(3), gradient)
+        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + PRIOR_FIRMNESS * np.eye(3), gradient)
+        while loss(curve + step) > loss(curve) and np.abs(step).max() > 1e-9:
+            step /= 2
+        curve = curve + step
+        if np.abs(step).max() < 1e-6:
+            break
     return curve
 
 
