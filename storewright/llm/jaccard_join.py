@@ -129,8 +129,8 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, words: int = 5, recall
     members = groups.join(texts.drop("sketch"), groups["node"] == texts["doc_id"]).drop("node")
     weight = F.greatest(F.lit(1 / TILE_TEXTS), F.col("size") / TILE_CHARS)
     dealt = stored(in_tiles(members, F.col("component"), F.col("doc_id"), weight, 0.5), "text-tiles")
-    tiles = dealt.join(docs, "doc_id").withColumn("words", plain_words(F.col("text"))).drop("text")
-    tiles = by_tile(tiles.filter(F.unhex(F.md5("words")) == F.col("text_key")).drop("text_key"))
+    # Copies are spread over the whole corpus, so the texts are shuffled whatever the size of this table.
+    tiles = by_tile(dealt.drop("text_key").hint("merge").join(docs, "doc_id").withColumn("words", plain_words(F.col("text"))).drop("text"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in each_tile(batches):
