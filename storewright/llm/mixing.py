@@ -8,11 +8,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storewright.llm.storage import free_name, stored
 
 
-@F.pandas_udf("first long, cumulative array<double>")
+@F.pandas_udf(T.StructType().add("first", T.LongType()).add("cumulative", T.ArrayType(T.DoubleType())))
 def poisson_table(rate: pd.Series) -> pd.DataFrame:
     """Cumulative Poisson probabilities for each rate, from the count ``first`` on.
 
