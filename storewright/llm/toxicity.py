@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storewright.llm.shingles import plain_words, shingle_hashes
 from storewright.llm.storage import stored
 
 #: Insults that weigh ``PRIOR_WEIGHT`` until labelled texts say otherwise.
@@ -119,6 +120,17 @@ def features(text: str | None, automaton) -> tuple[int, float, float]:
     return len(hits), math.log1p(total), math.log1p(100 * total / max(20, len(words)))
 
 
+def _least_shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add the least hash of a text's word 5-grams, which near copies mostly share."""
+    for batch in batches:
+        values, sizes = shingle_hashes(batch["words"].tolist(), 5)
+        least = np.zeros(len(batch), np.int64)
+        some = np.flatnonzero(sizes)
+        if len(some):
+            least[some] = np.minimum.reduceat(values, (np.cumsum(sizes) - sizes)[some]).view(np.int64)
+        yield pd.DataFrame({"text": batch["text"], "toxic": batch["toxic"], "least": least})
+
+
 def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         counts = [Counter(), Counter()]
@@ -135,13 +147,17 @@ def fit(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000, seed: int =
     or 1, others are left out).  About ``max_texts`` labelled documents, chosen
     by a hash of their id, are read.  A term enters the lexicon if it stands in
     toxic texts far more often than chance allows, and weighs its log-odds.
+    Of near copies mostly one teaches, as the words of a text that was copied
+    often would seem to go with its label.
     Without labels the seed terms and the curve keep their prior values.
     """
     spark = docs.sparkSession
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1) and doc_id is not null")
     share = max_texts / max(1, labels.count())
     chosen = stored(labels.filter(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) < share * 1_000_000), "toxicity-labels")
-    texts = stored(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"), "toxicity-texts")
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic", plain_words(F.col("text")).alias("words"))
+    texts = texts.mapInPandas(_least_shingle, "text string, toxic int, least long")
+    texts = stored(texts.dropDuplicates(["toxic", "least"]), "toxicity-texts")
     sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
 
