@@ -46,4 +46,4 @@ def default_zero(c) -> Column:
 def strict_bigint(c) -> Column:
     """A text value as bigint only when it is an integer literal, else NULL."""
     s = _col(c)
-    return F.when(s.rlike(r"^-?[0-9]{1,18}$"), s.cast("bigint"))
+    return F.when(s.rlike(r"^-?[0-9]{1,19}$"), s.try_cast("bigint"))

@@ -17,19 +17,19 @@ from pyspark.sql import functions as F
 from storewright.functions.files import archive_parts, batch_date_of
 from storewright.functions.times import parse_instant, parse_instant_date
 from storewright.operators.history import current, valid_at
-from storewright.plans import control, gold, ingest, reports, warehouse
-from storewright.plans.silver import Silver, bronze_for, history, lookup
+from storewright.plans import control, gold, ingest, insights, reports, warehouse
+from storewright.plans.silver import Silver, bronze_for, history, history_source, lookup
 from storewright.session import new_work_dir, use_utc
 from storewright.sinks.landing import land_json, read_landed_json
 from storewright.sinks.store import TableStore
 from storewright.sources.database import ExportedTables
 from storewright.sources.landed import (
     bronze_extract,
-    landed_schema,
     read_extract,
     read_load_audit,
     read_load_config,
     read_review_feed,
+    with_batch_time,
 )
 from storewright.sources.reviews import decode_payloads
 from storewright.specs import CHANGE_COLUMN, EXTRACT_SCHEMAS, HISTORIES, LOOKUP_REQUIRED
@@ -42,6 +42,8 @@ AS_OF_INSTANT = "2025-04-01 00:00:00"
 MERGE_DAY = "2025-06-30"
 REVIEW_DAY = "2025-06-30"
 EXTRACT_SINCE = "2025-06-01 00:00:00"
+CONTINUED_RUNS = ("2025-06-28 05:00:00", "2025-06-29 05:00:00", "2025-06-29 17:00:00", "2025-07-02 05:00:00")
+LATE_BATCHES = ("2025-05-10", "2025-05-11", "2025-05-12")
 
 HISTORY_TABLES = ("customers", "orders", "order_items", "product_suppliers", "customer_reviews")
 LOOKUP_TABLES = ("categories", "products", "suppliers")
@@ -444,14 +446,14 @@ def full_extract(spark: SparkSession, root: str) -> DataFrame:
     return _extract_batch(spark, _export_source(spark, root).scan("products"), "products")
 
 
-def _ingest_database(spark: SparkSession, root: str, database: str, paths=None) -> ingest.IngestRun:
+def _ingest_database(spark: SparkSession, root: str, database: str, paths=None, at=None) -> ingest.IngestRun:
     paths = paths or ingest.LandingPaths.under(new_work_dir(spark, f"ingest-{database}"))
     return ingest.ingest_tables(
         spark,
         read_load_config(spark, root),
         _export_source(spark, root),
         paths,
-        _instant(RUN_AT),
+        at or _instant(RUN_AT),
         database,
         earlier_audit=read_load_audit(spark, root),
     )
@@ -480,42 +482,114 @@ def ingest_review_feed(spark: SparkSession, root: str, day: str = REVIEW_DAY) ->
 
 
 def _with_landed(spark: SparkSession, root: str, landing: str) -> dict[str, DataFrame]:
-    """Bronze over the export's landed batches plus the batches a run just landed."""
+    """Bronze over the export's landed batches plus the batches that runs have landed."""
     out = {}
     for t in warehouse.SILVER_ORDER:
         df = bronze_for(spark, root, t)
         if t != "customer_reviews":
-            new = read_landed_json(spark, landing, t, EXTRACT_SCHEMAS[t])
-            new = new.select(*landed_schema(t).fieldNames()).withColumn("batch_date", batch_date_of("source_file"))
-            df = df.unionByName(new)
+            new = read_landed_json(spark, landing, t, EXTRACT_SCHEMAS[t]).withColumn("batch_date", batch_date_of("source_file"))
+            df = with_batch_time(df).unionByName(new)
         out[t] = df
     return out
 
 
-def daily_run(spark: SparkSession, root: str, day: str = REVIEW_DAY, strict: bool = False) -> DataFrame:
+def daily_run(
+    spark: SparkSession, root: str, run_at: str = RUN_AT, day: str = REVIEW_DAY, work: str | None = None, strict: bool = True
+) -> DataFrame:
     """The three ingests, then the warehouse refresh over all landed batches; the day's audit rows.
 
-    With ``strict`` the run raises at the end when any table failed, after
-    the refresh has run over what did land.
+    ``work`` holds landing area and warehouse; the next day's run continues
+    what it finds there.  The run raises at the end when any table failed,
+    after the refresh has run over what did land, unless ``strict`` is off.
     """
     use_utc(spark)
-    work = new_work_dir(spark, "daily-run")
+    work = work or new_work_dir(spark, "daily-run")
     paths = ingest.LandingPaths.under(work)
-    at = _instant(RUN_AT)
-    retail = ingest.retry_step(lambda: _ingest_database(spark, root, "retail", paths))
-    supply = ingest.retry_step(lambda: _ingest_database(spark, root, "supply", paths))
+    at = _instant(run_at)
+    retail = _ingest_database(spark, root, "retail", paths, at)
+    supply = _ingest_database(spark, root, "supply", paths, at)
     _, reviews = ingest.retry_step(
         lambda: ingest.ingest_reviews(spark, read_review_feed(spark, root), paths, dt.date.fromisoformat(day), at)
     )
     store = TableStore(spark, f"{work.rstrip('/')}/warehouse")
     bronze = _with_landed(spark, root, paths.landing)
     ingest.retry_step(lambda: warehouse.refresh_silver(store, bronze))
-    ingest.retry_step(lambda: warehouse.refresh_gold(store, warehouse.silver_tables(store, bronze), RUN_DATE))
-    audit = retail.audit.unionByName(supply.audit).unionByName(reviews.audit)
+    ingest.retry_step(lambda: warehouse.refresh_gold(store, warehouse.silver_tables(store, bronze), run_at[:10]))
     if strict:
         for run in (retail, supply, reviews):
             run.raise_for_failures()
-    return audit
+    return retail.audit.unionByName(supply.audit).unionByName(reviews.audit)
+
+
+def daily_run_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The audit rows of a daily run, those of failed tables included."""
+    return daily_run(spark, root, strict=False)
+
+
+def continued_daily_runs(spark: SparkSession, root: str, runs: tuple[str, ...] = CONTINUED_RUNS) -> DataFrame:
+    """Extract what changed since the run before and continue one warehouse, run after run; counts per run and table."""
+    use_utc(spark)
+    work = new_work_dir(spark, "continued-runs")
+    store, source = TableStore(spark, f"{work}/warehouse"), _export_source(spark, root)
+    rows = []
+    since = dict.fromkeys(CHANGE_TABLES, _instant(control.EPOCH_DEFAULT))
+    for run_at in map(_instant, runs):
+        bronze = {}
+        for t in CHANGE_TABLES:
+            column = CHANGE_COLUMN[t]
+            change = source.change_time(column)
+            changed = source.scan(t, column, since[t]).filter(change <= F.lit(run_at))
+            landed = land_json(changed, f"{work}/landing", t, run_at, change=change)
+            bronze[t] = read_landed_json(spark, f"{work}/landing", t, EXTRACT_SCHEMAS[t])
+            result = warehouse.apply_pending(store, t, bronze[t])
+            history = warehouse.read_history(store, t, history_source(bronze[t], t).schema)
+            actions = {}
+            if result.applied:
+                touched = warehouse.touched_versions(store, t, result)
+                actions = {r["action"]: r["count"] for r in touched.groupBy("action").count().collect()}
+            rows.append((run_at, t, since[t], landed.rows, actions.get("opened", 0), actions.get("closed", 0), current(history).count()))
+            if landed.high_watermark:
+                seen = landed.high_watermark.astimezone(dt.timezone.utc) - dt.timedelta(seconds=control.OVERLAP_SECONDS)
+                since[t] = max(since[t], seen)
+        for t in warehouse.LOOKUP_TABLES:
+            bronze[t] = bronze_for(spark, root, t)
+            warehouse.replace_lookup(store, t, bronze[t])
+        bronze["customer_reviews"] = bronze_for(spark, root, "customer_reviews").filter(F.col("snapshot_date") <= F.lit(run_at.date()))
+        warehouse.apply_pending(store, "customer_reviews", bronze["customer_reviews"])
+        warehouse.refresh_gold(store, warehouse.silver_tables(store, bronze), f"{run_at:%Y-%m-%d}")
+    return spark.createDataFrame(rows, (
+        "run_at timestamp, tablename string, since timestamp, record_count long, opened_versions long, closed_versions long, active_versions long"
+    ))
+
+
+def backfill_order_items(spark: SparkSession, root: str, late: tuple[str, ...] = LATE_BATCHES) -> DataFrame:
+    """Apply the order-line batches of the ``late`` days after all others; the versions this removes and adds."""
+    use_utc(spark)
+    store = _fresh_store(spark, "backfill")
+    bronze = read_extract(spark, root, "order_items")
+    in_time = ~F.coalesce(F.col("batch_date").cast("string").isin(*late), F.lit(False))
+    warehouse.apply_pending(store, "order_items", bronze.filter(in_time))
+    schema = history_source(bronze, "order_items").schema
+    before = warehouse.read_history(store, "order_items", schema)
+    warehouse.apply_pending(store, "order_items", bronze)
+    after = warehouse.read_history(store, "order_items", schema)
+    changes = before.exceptAll(after).select(F.lit("removed").alias("action"), "*")
+    return changes.unionByName(after.exceptAll(before).select(F.lit("added").alias("action"), "*"))
+
+
+# ---------------------------------------------------------------- insights
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return insights.customer_retention(_silver(spark, root).orders)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return insights.products_bought_together(_silver(spark, root).order_items)
+
+
+def supplier_margins(spark: SparkSession, root: str) -> DataFrame:
+    s = _silver(spark, root)
+    return insights.supplier_margins(s.order_items, s.orders, s.product_suppliers)
 
 
 # ---------------------------------------------------------------- review model

@@ -18,8 +18,8 @@ batch, and runs the rule as a fold (``aggregate``) inside the JVM:
 2. ``groupBy(key)`` collects at most one element per pending batch, plus the
    currently active version as a seed.  The array length is bounded by the
    number of batches applied in the run, not by the data.
-3. The fold marks which elements open a version; neighbouring opened
-   elements give each version its end time.
+3. The fold keeps the open version and appends it, with its end time, to the
+   finished ones when the next version opens.  It runs once for each key.
 
 The result has every version touched by the run: the seed (closed or still
 active) and the opened ones.  Closed versions are final and never change.
@@ -112,9 +112,9 @@ def merge_batches(
 ) -> DataFrame:
     """Apply all batches of ``source`` in batch order to the active versions.
 
-    ``source`` holds version columns (typed as in the history), ``batch_date``
-    (date) and ``at`` (the batch's apply time), plus ``_raw``, a struct of the
-    row as landed, used to drop exact repeats of NULL-key rows.
+    ``source`` holds version columns (typed as in the history) and ``at`` (the
+    batch's apply time, which tells batches apart), plus ``_raw``, a struct of
+    the row as landed, used to drop exact repeats of NULL-key rows.
     ``active`` holds active versions of keys in history form (NULL keys allowed
     and passed through).  Returns the history columns plus ``_seed`` (the row
     was active before this run) for every version this run produced or kept
@@ -128,7 +128,7 @@ def merge_batches(
     # version that never closes.
     null_keyed = (
         source.filter(~present)
-        .dropDuplicates(["batch_date", "_raw"])
+        .dropDuplicates(["at", "_raw"])
         .select(
             *cols,
             F.col("at").alias("effective_start_date"),
@@ -144,19 +144,18 @@ def merge_batches(
     rank = F.struct(
         *[F.col(c).alias(f"p{i}") for i, c in enumerate(spec.prefer)],
         *[F.col(c).alias(f"r{i}") for i, c in enumerate(rest)],
-        F.col("at").alias("at"),
         F.struct(*cols).alias("v"),
     )
     picked = (
         source.filter(present)
-        .groupBy(*keys, "batch_date")
+        .groupBy(*keys, "at")
         .agg(F.max(rank).alias("m"))
         .select(
             *keys,
             F.struct(
-                F.col("batch_date").alias("b"),
+                F.col("at").alias("b"),
                 F.lit(False).alias("seed"),
-                F.col("m.at").alias("start"),
+                F.col("at").alias("start"),
                 F.col("m.v").alias("v"),
             ).alias("e"),
         )
@@ -168,7 +167,7 @@ def merge_batches(
         seeds = active.filter(present).select(
             *keys,
             F.struct(
-                F.lit(None).cast("date").alias("b"),
+                F.lit(None).cast("timestamp").alias("b"),
                 F.lit(True).alias("seed"),
                 F.col("effective_start_date").alias("start"),
                 F.struct(*cols).alias("v"),
@@ -179,48 +178,25 @@ def merge_batches(
             *cols, *VALIDITY, F.lit(True).alias("_seed")
         )
 
-    tracked_type = T.StructType(
-        [T.StructField(c, source.schema[c].dataType) for c in spec.tracked]
-    )
-    init = F.struct(
-        F.lit(None).cast(tracked_type).alias("cur"),
-        F.lit(False).alias("has"),
-        F.array().cast("array<boolean>").alias("opens"),
-    )
+    element = elements.schema["e"].dataType
+    version = T.StructType([*element.fields, T.StructField("end", T.TimestampType())])
+    init = F.struct(F.lit(None).cast(element).alias("open"), F.array().cast(T.ArrayType(version)).alias("done"))
+
+    def ended(x: Column, end: Column) -> Column:
+        return F.array(F.struct(*[x[f.name].alias(f.name) for f in element.fields], end.cast("timestamp").alias("end")))
 
     def step(acc: Column, x: Column) -> Column:
-        new = F.struct(*[x["v"][c].alias(c) for c in spec.tracked])
-        opens = ~acc["has"] | _differs(acc["cur"], new, spec.tracked, null_safe)
+        first = acc["open"].isNull()
+        opens = first | _differs(acc["open"]["v"], x["v"], spec.tracked, null_safe)
         return F.struct(
-            F.when(opens, new).otherwise(acc["cur"]).alias("cur"),
-            F.lit(True).alias("has"),
-            F.concat(acc["opens"], F.array(opens)).alias("opens"),
+            F.when(opens, x).otherwise(acc["open"]).alias("open"),
+            F.when(opens & ~first, F.concat(acc["done"], ended(acc["open"], x["start"]))).otherwise(acc["done"]).alias("done"),
         )
 
-    xs = F.array_sort(F.col("xs"))
     grouped = elements.groupBy(*keys).agg(F.collect_list("e").alias("xs"))
-    folded = grouped.select(
-        xs.alias("xs"), F.aggregate(xs, init, step)["opens"].alias("opens")
-    )
-    opened = folded.select(
-        F.filter(
-            F.col("xs"), lambda x, i: F.element_at(F.col("opens"), i + 1)
-        ).alias("vs")
-    )
-    versions = opened.select(
-        F.inline(
-            F.transform(
-                F.col("vs"),
-                lambda v, i: F.struct(
-                    v["v"].alias("v"),
-                    v["seed"].alias("_seed"),
-                    v["start"].alias("effective_start_date"),
-                    F.try_element_at(F.col("vs"), i + 2)["start"].alias(
-                        "effective_end_date"
-                    ),
-                ),
-            )
-        )
+    folded = F.aggregate(F.array_sort("xs"), init, step, lambda acc: F.concat(acc["done"], ended(acc["open"], F.lit(None))))
+    versions = grouped.select(F.inline(folded)).select(
+        "v", F.col("seed").alias("_seed"), F.col("start").alias("effective_start_date"), F.col("end").alias("effective_end_date")
     ).select(
         *[F.col("v")[c].alias(c) for c in cols],
         "effective_start_date",

@@ -12,7 +12,7 @@ not grow with the data), weighted by inverse document frequency, and fed to
 a multinomial logistic regression.  Negations such as "not" are kept: they
 carry the sentiment.
 
-Evaluation holds out a random share of the reviews and reports per-class
+Evaluation holds out a share of the reviews, chosen by a hash of their id, and reports per-class
 precision, recall and F1 plus overall accuracy, next to the accuracy of
 always predicting the most common training class.
 """
@@ -29,6 +29,8 @@ from storewright.functions.numbers import safe_divide
 
 CLASSES = ("negative", "neutral", "positive")
 HASH_FEATURES = 1 << 16
+# A word of any script, or one sign such as an emoji.
+TOKEN = r"[\p{L}\p{M}\p{N}']+|[^\s\p{L}\p{M}\p{N}\p{P}]"
 
 METRIC_COLUMNS = (
     "split", "rating_class", "reviews", "predicted", "correct", "precision", "recall", "f1", "baseline_accuracy",
@@ -58,7 +60,7 @@ def rating_pipeline(reg_param: float = 0.02, max_iter: int = 100) -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCol="rating_class", outputCol="label", handleInvalid="keep"),
-            RegexTokenizer(inputCol="review_text", outputCol="words", pattern="[^a-z']+", toLowercase=True),
+            RegexTokenizer(inputCol="review_text", outputCol="words", pattern=TOKEN, gaps=False, toLowercase=True),
             NGram(n=2, inputCol="words", outputCol="pairs"),
             SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
             HashingTF(inputCol="terms", outputCol="tf", numFeatures=HASH_FEATURES),
@@ -125,8 +127,8 @@ def train_and_evaluate(reviews: DataFrame, held_out: float = 0.2, seed: int = 17
     one row per split and class plus an ``all`` row per split.
     """
     rated = rated_reviews(reviews).select("id", "review_text", "rating_class")
-    train, test = rated.randomSplit([1.0 - held_out, held_out], seed=seed)
-    train = train.cache()
+    in_test = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(10_000)) < int(held_out * 10_000)
+    train, test = rated.filter(~in_test), rated.filter(in_test)
     model = fit_rating_model(train, **params)
     # The most common training class: one aggregated row per class (at most three).
     top = train.groupBy("rating_class").count().orderBy(F.col("count").desc(), "rating_class").first()

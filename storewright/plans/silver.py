@@ -24,7 +24,7 @@ def history_source(bronze: DataFrame, table: str) -> DataFrame:
     """Source rows for a history merge: typed version columns, batch and raw row.
 
     ``bronze`` is landed rows with ``batch_date`` (for reviews: decoded rows
-    with ``snapshot_date``).
+    with ``snapshot_date``) or with their apply time ``at``.
     """
     if table == "customer_reviews":
         df = bronze.withColumnRenamed("snapshot_date", "batch_date")
@@ -32,8 +32,9 @@ def history_source(bronze: DataFrame, table: str) -> DataFrame:
     else:
         df = bronze
         raw = F.struct(*[f.name for f in EXTRACT_SCHEMAS[table].fields])
-    df = with_batch_time(df)
-    return df.select(*version_columns(table), "batch_date", "at", raw.alias("_raw"))
+    if "at" not in df.columns:  # a batch is applied at its date's load time unless it says when
+        df = with_batch_time(df)
+    return df.select(*version_columns(table), "at", raw.alias("_raw"))
 
 
 def bronze_for(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -39,7 +39,7 @@ def instant_date_sql(c: str) -> str:
 
 
 def strict_bigint_sql(c: str) -> str:
-    return f"(CASE WHEN regexp_full_match({c}, '-?[0-9]{{1,18}}') THEN CAST({c} AS BIGINT) END)"
+    return f"(CASE WHEN regexp_full_match({c}, '-?[0-9]{{1,19}}') THEN TRY_CAST({c} AS BIGINT) END)"
 
 
 # Every status-200 review response, one row per object of its JSON array.

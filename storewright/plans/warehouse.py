@@ -6,9 +6,11 @@ marts from the stored silver tables.  Both write through
 :class:`~storewright.sinks.store.TableStore`, so each table switches to its
 new version atomically and a stopped run leaves the previous version intact.
 
-Each history commit records the batch dates it has applied.  A run applies
-only batches newer than the newest applied one, so a rerun after a stop
-resumes at the first unapplied batch and never applies a batch twice.
+Each history commit records the batches it has applied, by apply time.  A run
+applies every batch not recorded yet, so a rerun after a stop resumes at the
+first unapplied one and none is applied twice.  If a batch is older than one
+applied before, the versions of its keys are built anew from all batches, so
+the order of arrival doesn't matter.
 """
 
 from __future__ import annotations
@@ -19,10 +21,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storewright.operators.history import HistorySpec, history_schema, merge_batches
+from storewright.operators.history import HistorySpec, history_schema, key_present, merge_batches
 from storewright.plans import gold
 from storewright.plans.silver import history_source, lookup_from_bronze
 from storewright.sinks.store import TableStore
+from storewright.sources.landed import with_batch_time
 from storewright.specs import HISTORIES
 
 # The order the daily refresh applies the silver tables in: lookups first,
@@ -47,13 +50,29 @@ class MergeResult:
     """What one apply run of a history table did."""
 
     table: str
-    applied: tuple  # batch dates applied by this run, in order
-    first_at: dt.datetime | None  # apply time of the first of them
+    applied: tuple[str, ...]  # apply times (UTC) of the batches of this run, in order
+    rebuilt: bool = False  # a late batch changed versions that were closed before
 
 
-def _batch_dates(source: DataFrame) -> list[dt.date]:
-    """Distinct batch dates of a source, oldest first (one small row per day)."""
-    return sorted(r[0] for r in source.select("batch_date").distinct().collect() if r[0] is not None)
+# Apply times are kept as text in UTC, so they don't depend on the driver's time zone.
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+
+def _time(column: str = "at") -> F.Column:
+    return F.date_format(column, TIME_FORMAT)
+
+
+def _batch_times(source: DataFrame) -> list[str]:
+    """Apply times of a source's batches, oldest first (one small row each)."""
+    return sorted(r[0] for r in source.select(_time()).distinct().collect() if r[0] is not None)
+
+
+def _only_new_files(bronze: DataFrame, applied: set[str]) -> DataFrame:
+    """``bronze`` without the landing files of applied batches, by a filter that reaches the scan."""
+    if not applied or not {"source_file", "batch_date"} <= set(bronze.columns) or "at" in bronze.columns:
+        return bronze
+    files = with_batch_time(bronze.select("source_file", "batch_date").distinct()).select("source_file", _time().alias("at"))
+    return bronze.filter(F.col("source_file").isin([r["source_file"] for r in files.collect() if r["at"] not in applied]))
 
 
 def _touched_split(active: DataFrame, source: DataFrame, spec: HistorySpec) -> tuple[DataFrame, DataFrame]:
@@ -77,47 +96,43 @@ def apply_pending(
     until: dt.date | None = None,
     null_safe: bool = False,
 ) -> MergeResult:
-    """Apply the landed batches newer than the last applied one (up to ``until``) to a history table.
+    """Apply the landed batches not applied yet (dated up to ``until``) to a history table.
 
-    ``bronze`` holds landed rows with ``batch_date`` (reviews: decoded rows
-    with ``snapshot_date``).  Only the active slice is rewritten: the run
-    writes the versions it closed and the new active slice, and leaves
-    earlier closed versions where they are.
+    ``bronze`` holds all landed rows with ``batch_date`` or ``at`` (reviews:
+    decoded rows with ``snapshot_date``).  Only the active slice is rewritten:
+    the run writes the versions it closed and the new active slice, and leaves
+    earlier closed versions where they are, unless a batch arrived late.
     """
     spec = HISTORIES[table]
-    source = history_source(bronze, table)
-    schema = history_schema(spec, source.schema)
-    active, _, last = store.history_slices(table, schema)
-    applied = tuple(last.applied) if last is not None else ()
-    if applied:
-        source = source.filter(F.col("batch_date") > F.lit(max(applied)))
+    applied = store.applied(table)
+    source = history_source(_only_new_files(bronze, applied), table)
+    pending = source.filter(~_time().isin([*applied])) if applied else source
     if until is not None:
-        source = source.filter(F.col("batch_date") <= F.lit(until))
-    dates = _batch_dates(source)
-    if not dates:
-        return MergeResult(table, (), None)
-
+        pending = pending.filter(F.to_date("at") <= F.lit(until))
+    times = _batch_times(pending)
+    if not times:
+        return MergeResult(table, ())
+    layout = dict(partition_by=spec.partition_by, cluster_by=spec.cluster_by)
+    active, closed_before, last = store.history_slices(table, history_schema(spec, source.schema))
     if last is None:
-        merged = merge_batches(source, spec, None, null_safe)
-        untouched = None
+        merged = merge_batches(pending, spec, None, null_safe).drop("_seed")
+        store.commit_history_run(table, merged.filter("not is_active"), merged.filter("is_active"), times, **layout)
+        return MergeResult(table, tuple(times))
+
+    touched, untouched = _touched_split(active, pending, spec)
+    late = times[0] < max(applied)
+    if late:
+        known = history_source(bronze, table).filter(_time().isin([*applied, *times]))
+        again, _ = _touched_split(known, pending, spec)
+        keyless = pending.filter(~key_present(spec))  # these rows open versions of their own
+        merged = merge_batches(again.unionByName(keyless), spec, None, null_safe).drop("_seed")
+        closed = merged.filter("not is_active").unionByName(_touched_split(closed_before, pending, spec)[1])
     else:
-        touched, untouched = _touched_split(active, source, spec)
-        merged = merge_batches(source, spec, touched, null_safe)
-    merged = merged.drop("_seed")
-    closed = merged.filter(~F.col("is_active"))
-    new_active = merged.filter(F.col("is_active"))
-    if untouched is not None:
-        new_active = new_active.unionByName(untouched.select(*new_active.columns))
-    store.commit_history_run(
-        table,
-        closed,
-        new_active,
-        applied + tuple(dates),
-        partition_by=spec.partition_by,
-        cluster_by=spec.cluster_by,
-    )
-    first = dates[0]
-    return MergeResult(table, tuple(dates), dt.datetime(first.year, first.month, first.day, 5))
+        merged = merge_batches(pending, spec, touched, null_safe).drop("_seed")
+        closed = merged.filter("not is_active")
+    new_active = merged.filter("is_active").unionByName(untouched.select(*merged.columns))
+    store.commit_history_run(table, closed, new_active, times, restarts=late, **layout)
+    return MergeResult(table, tuple(times), late)
 
 
 def read_history(store: TableStore, table: str, version_schema) -> DataFrame:
@@ -130,11 +145,11 @@ def touched_versions(store: TableStore, table: str, result: MergeResult) -> Data
 
     A version in that run's closed slice that started before the run's first
     batch was active before it and is ``closed``; every version that started
-    at or after it was opened by the run.
+    at or after it was opened by the run.  Not for runs that rebuilt versions.
     """
     last = store.last_commit(table)
     data = store.spark.read.parquet(last.data)
-    start = F.lit(result.first_at).cast("timestamp")
+    start = F.lit(result.applied[0]).cast("timestamp")
     closed = data.filter((F.col("slice") == "closed") & (F.col("effective_start_date") < start))
     opened = data.filter(F.col("effective_start_date") >= start)
     return closed.withColumn("action", F.lit("closed")).unionByName(opened.withColumn("action", F.lit("opened")))
@@ -144,7 +159,7 @@ def replace_lookup(store: TableStore, table: str, bronze: DataFrame) -> None:
     """Replace a lookup with the rows of its newest full extract, recording that batch."""
     rows = lookup_from_bronze(bronze, table)
     newest = bronze.select(F.max("batch_date")).first()[0]
-    store.replace(table, rows, applied=(newest,) if newest is not None else ())
+    store.replace(table, rows, applied=(str(newest),) if newest is not None else ())
 
 
 def refresh_silver(store: TableStore, bronze: dict[str, DataFrame]) -> list[MergeResult]:

@@ -6,7 +6,7 @@ written after it:
 
 ``<root>/<table>/data/attempt=<id>/``  the rows of one write attempt
 ``<root>/<table>/_commits/<attempt>/``  its commit record (sequence number,
-                                        data folder, applied batch dates)
+                                        data folder, the batches it applied)
 
 Readers take the committed record with the highest sequence number, so they
 see the old or the new version, never a partial one.  A crashed attempt
@@ -17,7 +17,8 @@ History tables keep closed versions apart from the active slice: each apply
 run writes the versions it closed under ``slice=closed`` and the whole new
 active slice under ``slice=active``.  The full history is the union of the
 closed slices of all committed runs and the active slice of the last one,
-so closed versions are written once and never rewritten.
+so closed versions are written once and never rewritten.  Only a commit that
+``restarts`` the history, after a batch arrived late, holds all of it.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ from pyspark.sql import types as T
 COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("data", T.StringType()),
-    T.StructField("applied", T.ArrayType(T.DateType())),
+    T.StructField("applied", T.ArrayType(T.StringType())),
+    T.StructField("restarts", T.BooleanType()),
 ])
 
 
@@ -47,6 +49,7 @@ class Commit:
     seq: int
     data: str
     applied: tuple
+    restarts: bool = False
 
 
 class TableStore:
@@ -69,12 +72,18 @@ class TableStore:
                 .parquet(self._commits_path(table))
                 .collect()
             )
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted(
-            (Commit(r["seq"], r["data"], tuple(r["applied"] or ())) for r in rows), key=lambda c: c.seq
+            (Commit(r["seq"], r["data"], tuple(r["applied"] or ()), bool(r["restarts"])) for r in rows), key=lambda c: c.seq
         )
 
+    def applied(self, table: str) -> set[str]:
+        """The batches that commits of a table have applied so far."""
+        return {a for c in self.commits(table) for a in c.applied}
+
     def last_commit(self, table: str) -> Commit | None:
         cs = self.commits(table)
         return cs[-1] if cs else None
@@ -83,12 +92,12 @@ class TableStore:
         attempt = uuid.uuid4().hex
         return attempt, _join(self.root, table, "data", f"attempt={attempt}")
 
-    def _commit(self, table: str, attempt: str, data: str, applied) -> Commit:
+    def _commit(self, table: str, attempt: str, data: str, applied, restarts: bool = False) -> Commit:
         last = self.last_commit(table)
         seq = 0 if last is None else last.seq + 1
-        record = self.spark.createDataFrame([(seq, data, list(applied))], COMMIT_SCHEMA)
+        record = self.spark.createDataFrame([(seq, data, list(applied), restarts)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").parquet(_join(self._commits_path(table), attempt))
-        return Commit(seq, data, tuple(applied))
+        return Commit(seq, data, tuple(applied), restarts)
 
     # ------------------------------------------------------------ plain tables
     def exists(self, table: str) -> bool:
@@ -132,7 +141,8 @@ class TableStore:
         last = commits[-1]
         cols = [f.name for f in schema.fields]
         active = self.spark.read.schema(schema).parquet(_join(last.data, "slice=active")).select(*cols)
-        closed_paths = [_join(c.data, "slice=closed") for c in commits]
+        start = max((i for i, c in enumerate(commits) if c.restarts), default=0)
+        closed_paths = [_join(c.data, "slice=closed") for c in commits[start:]]
         # One scan over the closed slices of all commits: attempt folders are
         # named ``attempt=<id>``, so with the data folder as base path every
         # slice has the same partition layout.
@@ -159,8 +169,12 @@ class TableStore:
         applied,
         partition_by: tuple[str, ...] = (),
         cluster_by: tuple[str, ...] = (),
+        restarts: bool = False,
     ) -> Commit:
-        """Write one apply run: the versions it closed and the whole new active slice."""
+        """Write one apply run: the versions it closed and the whole new active slice.
+
+        With ``restarts``, ``closed`` holds all closed versions and replaces those written before.
+        """
         attempt, data = self._new_attempt(table)
         rows = closed.withColumn("slice", F.lit("closed")).unionByName(active.withColumn("slice", F.lit("active")))
         # Both slices are always present so readers never miss a folder.  An
@@ -178,19 +192,13 @@ class TableStore:
                 self.spark.createDataFrame([], closed.drop(*partition_by).schema).write.mode("errorifexists").parquet(
                     target
                 )
-        return self._commit(table, attempt, data, applied)
+        return self._commit(table, attempt, data, applied, restarts)
 
 
 def _layout(df: DataFrame, partition_by, cluster_by) -> DataFrame:
-    """Rows with nearby keys together: one task per output partition, sorted by the cluster keys.
+    """Rows with nearby keys together: range-partitioned and sorted by partition columns, then cluster keys.
 
-    With partition columns, rows are hashed on them so each folder gets few
-    files; otherwise they are range-partitioned on the cluster keys.
+    A partition value with many rows is cut between cluster keys, so several tasks write it.
     """
-    if partition_by:
-        out = df.repartition(*partition_by)
-    elif cluster_by:
-        out = df.repartitionByRange(*cluster_by)
-    else:
-        return df
-    return out.sortWithinPartitions(*cluster_by) if cluster_by else out
+    order = [*partition_by, *cluster_by]
+    return df.repartitionByRange(*order).sortWithinPartitions(*order) if order else df

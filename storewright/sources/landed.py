@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,8 +53,13 @@ def _path(root: str, name: str) -> str:
 
 
 def read_extract(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Every landed row of an extract table, with ``batch_date`` from its file name."""
-    df = spark.read.schema(landed_schema(table)).parquet(_path(root, f"shop_{table}"))
+    """Every landed row of an extract table, with ``batch_date`` from its file name; none if nothing landed."""
+    try:
+        df = spark.read.schema(landed_schema(table)).parquet(_path(root, f"shop_{table}"))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        df = spark.createDataFrame([], landed_schema(table))
     return df.withColumn("batch_date", batch_date_of("source_file"))
 
 

@@ -68,11 +68,20 @@ def latest_responses(feed: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_reviews(feed: DataFrame, day) -> DataFrame:
-    """Review rows of one day's pull: the latest response of each url, if it succeeded."""
-    day_col = F.lit(day).cast("date")
+def _day_responses(feed: DataFrame, day) -> DataFrame:
+    """The latest response of each url on one day."""
+    start = F.lit(day).cast("date")
     todays = feed.filter(
-        (F.col("fetched_at") >= day_col.cast("timestamp"))
-        & (F.col("fetched_at") < F.date_add(day_col, 1).cast("timestamp"))
+        (F.col("fetched_at") >= start.cast("timestamp")) & (F.col("fetched_at") < F.date_add(start, 1).cast("timestamp"))
     )
-    return decode_payloads(latest_responses(todays).drop("snapshot_date")).drop("snapshot_date")
+    return latest_responses(todays).drop("snapshot_date")
+
+
+def missing_pages(feed: DataFrame, day) -> DataFrame:
+    """Urls whose latest response on ``day`` failed."""
+    return _day_responses(feed, day).filter(~F.col("status").eqNullSafe(OK)).select("url")
+
+
+def snapshot_reviews(feed: DataFrame, day) -> DataFrame:
+    """Review rows of one day's pull: the latest response of each url, if it succeeded."""
+    return decode_payloads(_day_responses(feed, day)).drop("snapshot_date")

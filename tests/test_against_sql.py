@@ -10,7 +10,7 @@ import pytest
 
 import oracle
 from storewright import jobs
-from storewright.plans import gold_sql, ingest_sql, reports_sql, silver_sql
+from storewright.plans import gold_sql, ingest_sql, insights_sql, reports_sql, silver_sql
 
 CASES = {
     "silver_customers": (jobs.silver_customers, silver_sql.SILVER_CUSTOMERS_SQL),
@@ -70,7 +70,10 @@ CASES = {
     "ingest_retailer_tables": (jobs.ingest_retailer_tables, ingest_sql.INGEST_RETAILER_TABLES_SQL),
     "ingest_supplier_tables": (jobs.ingest_supplier_tables, ingest_sql.INGEST_SUPPLIER_TABLES_SQL),
     "ingest_review_feed": (jobs.ingest_review_feed, ingest_sql.INGEST_REVIEW_FEED_SQL),
-    "daily_run": (jobs.daily_run, ingest_sql.DAILY_RUN_SQL),
+    "daily_run": (jobs.daily_run_audit, ingest_sql.DAILY_RUN_SQL),
+    "customer_retention": (jobs.customer_retention, insights_sql.CUSTOMER_RETENTION_SQL),
+    "products_bought_together": (jobs.products_bought_together, insights_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "supplier_margins": (jobs.supplier_margins, insights_sql.SUPPLIER_MARGINS_SQL),
 }
 
 EXPORTS = ("sf0.001", "odd")

@@ -114,7 +114,7 @@ def test_history_stream_restart_applies_no_batch_twice(spark, scratch_dir):
     sink = HistoryStreamSink(store, "order_items", pending)
     _run(sink, spark, arrivals, checkpoint, 1)
     # The first date is complete once the second arrived; the second waits.
-    assert store.last_commit("order_items").applied == (dt.date(2025, 6, 1),)
+    assert store.last_commit("order_items").applied == ("2025-06-01 05:00:00",)
 
     # A replayed micro-batch (same epoch) changes nothing.
     replay = spark.createDataFrame([r + (names[0],) for r in ITEMS[names[0]]], landed_schema("order_items"))
@@ -129,8 +129,8 @@ def test_history_stream_restart_applies_no_batch_twice(spark, scratch_dir):
     sink.flush()
     expected = _expected_history(spark)
     assert _rows(sink.history().select(*expected.columns)) == _rows(expected)
-    applied = store.last_commit("order_items").applied
-    assert list(applied) == sorted(set(applied)) and len(applied) == 4
+    applied = [a for c in store.commits("order_items") for a in c.applied]
+    assert applied == sorted(set(applied)) and len(applied) == 4
 
 
 # Made-up review-service responses over two days, with a failure, a retry,
