@@ -446,7 +446,7 @@ def full_extract(spark: SparkSession, root: str) -> DataFrame:
     return _extract_batch(spark, _export_source(spark, root).scan("products"), "products")
 
 
-def _ingest_database(spark: SparkSession, root: str, database: str, paths=None, at=None) -> ingest.IngestRun:
+def _ingest_database(spark: SparkSession, root: str, database: str, paths=None, at=None, **options) -> ingest.IngestRun:
     paths = paths or ingest.LandingPaths.under(new_work_dir(spark, f"ingest-{database}"))
     return ingest.ingest_tables(
         spark,
@@ -456,6 +456,7 @@ def _ingest_database(spark: SparkSession, root: str, database: str, paths=None,
         at or _instant(RUN_AT),
         database,
         earlier_audit=read_load_audit(spark, root),
+        **options,
     )
 
 
@@ -526,6 +527,17 @@ def daily_run_audit(spark: SparkSession, root: str) -> DataFrame:
     return daily_run(spark, root, strict=False)
 
 
+def load_run_log(spark: SparkSession, root: str, day: str = REVIEW_DAY) -> DataFrame:
+    """Events that one run of each ingest job logs, per job and table."""
+    use_utc(spark)
+    work = new_work_dir(spark, "run-log")
+    paths = {job: ingest.LandingPaths.under(f"{work}/{job}") for job in ("retailer", "supplier", "reviews")}
+    _ingest_database(spark, root, "retail", paths["retailer"], log_extracts=True)
+    _ingest_database(spark, root, "supply", paths["supplier"])
+    ingest.ingest_reviews(spark, read_review_feed(spark, root), paths["reviews"], dt.date.fromisoformat(day), _instant(RUN_AT))
+    return ingest.run_log_report(spark, {job: p.run_log for job, p in paths.items()})
+
+
 def continued_daily_runs(spark: SparkSession, root: str, runs: tuple[str, ...] = CONTINUED_RUNS) -> DataFrame:
     """Extract what changed since the run before and continue one warehouse, run after run; counts per run and table."""
     use_utc(spark)
@@ -602,3 +614,12 @@ def review_rating_model(spark: SparkSession, root: str) -> DataFrame:
     reviews = reports.current_reviews(decode_payloads(read_review_feed(spark, root)))
     _, metrics = review_model.train_and_evaluate(reviews)
     return metrics
+
+
+def review_rating_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every current review of both shops with the class its text suggests, and whether its rating disagrees."""
+    from storewright.plans import review_model
+
+    use_utc(spark)
+    feed = read_review_feed(spark, root).unionByName(read_review_feed(spark, root, "outlet_review_feed"))
+    return review_model.score_reviews(reports.current_reviews(decode_payloads(feed)))

@@ -140,3 +140,31 @@ def train_and_evaluate(reviews: DataFrame, held_out: float = 0.2, seed: int = 17
         ).scalar()
         frames.append(class_metrics(predict(model, part), name, F.lit(baseline).cast("double")))
     return model, frames[0].unionByName(frames[1])
+
+
+def score_reviews(reviews: DataFrame, folds: int = 3, **params) -> DataFrame:
+    """All ``reviews`` with the class that a model trained on rated ones predicts from the text.
+
+    Each text is scored by a model that has not been trained on it, or it would
+    mostly repeat the rating it was trained with.  Texts that differ only in
+    case or outer white space are in the same one of the ``folds``.  Reviews
+    without text have no predicted class, and unrated ones no rating class;
+    ``disagrees`` is true only if both are there and differ.
+    """
+    blank = F.coalesce(F.col("review_text"), F.lit("")).rlike(r"^[\s\p{Z}]*$")
+    bare = F.regexp_replace(F.lower(F.coalesce("review_text", F.lit(""))), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    texts = reviews.select(
+        "id", "rating", F.col("review_text").alias("text"), blank.alias("blank"), bare.alias("review_text"),
+        rating_class("rating").alias("rating_class"), F.pmod(F.xxhash64(bare), F.lit(folds)).alias("fold"),
+    )
+    scored = None
+    for fold in range(folds):
+        train = texts.filter((F.col("fold") != fold) & ~F.col("blank") & F.col("rating_class").isNotNull())
+        model = fit_rating_model(train.select("id", "review_text", "rating_class"), **params)
+        part = predict(model, texts.filter(F.col("fold") == fold))
+        scored = part if scored is None else scored.unionByName(part)
+    predicted = F.when(~F.col("blank"), F.col("predicted_class"))
+    return scored.select(
+        "id", "rating", F.col("text").alias("review_text"), "rating_class", predicted.alias("predicted_class"),
+        F.coalesce(F.col("rating_class") != predicted, F.lit(False)).alias("disagrees"),
+    )

@@ -68,8 +68,8 @@ def with_batch_time(df: DataFrame, date_col: str = "batch_date") -> DataFrame:
     return df.withColumn("at", at_hour(date_col, LOAD_HOUR))
 
 
-def read_review_feed(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(REVIEW_FEED_SCHEMA).parquet(_path(root, "review_feed"))
+def read_review_feed(spark: SparkSession, root: str, name: str = "review_feed") -> DataFrame:
+    return spark.read.schema(REVIEW_FEED_SCHEMA).parquet(_path(root, name))
 
 
 def read_load_config(spark: SparkSession, root: str) -> DataFrame:
@@ -78,6 +78,20 @@ def read_load_config(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(_path(root, "load_config"))
 
 
+def read_config_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A hand-kept CSV load config: header names in any case, padding and order, values as they stand.
+
+    Empty text is NULL, and so is a column that the file lacks.
+    """
+    df = spark.read.csv(
+        path, header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+    df = df.toDF(*[c.strip().lower() for c in df.columns])
+    return df.select(*[
+        (F.nullif(F.col(c), F.lit("")) if c in df.columns else F.lit(None).cast("string")).alias(c) for c in LOAD_CONFIG_COLUMNS
+    ])
+
+
 def read_load_audit(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LOAD_AUDIT_SCHEMA).parquet(_path(root, "load_audit"))
 

@@ -68,13 +68,21 @@ def latest_responses(feed: DataFrame) -> DataFrame:
     )
 
 
-def _day_responses(feed: DataFrame, day) -> DataFrame:
-    """The latest response of each url on one day."""
+def _on_day(feed: DataFrame, day) -> DataFrame:
     start = F.lit(day).cast("date")
-    todays = feed.filter(
+    return feed.filter(
         (F.col("fetched_at") >= start.cast("timestamp")) & (F.col("fetched_at") < F.date_add(start, 1).cast("timestamp"))
     )
-    return latest_responses(todays).drop("snapshot_date")
+
+
+def _day_responses(feed: DataFrame, day) -> DataFrame:
+    """The latest response of each url on one day."""
+    return latest_responses(_on_day(feed, day)).drop("snapshot_date")
+
+
+def failed_responses(feed: DataFrame, day) -> DataFrame:
+    """All responses on ``day`` that weren't successful."""
+    return _on_day(feed, day).filter(~F.col("status").eqNullSafe(OK))
 
 
 def missing_pages(feed: DataFrame, day) -> DataFrame:
