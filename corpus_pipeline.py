@@ -7,27 +7,23 @@ the folder of the tables.  All stages but the last return documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from storewright.llm import jaccard_join, mixing, packing, secrets
-from storewright.llm.queries import TOXIC_FROM, ready, tokenizer_file, toxicity_scores
+from storewright.llm import jaccard_join, mixing, packing, secrets, toxicity
+from storewright.llm.queries import TOXIC_FROM, ready, tokenizer_file, toxicity_model
 from storewright.llm.storage import stored, table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't score as toxic."""
     ready(spark)
-    scores = toxicity_scores(docs, table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
-    toxic = stored(scores.filter(F.col("score") >= TOXIC_FROM).select("doc_id").distinct(), "toxic-documents")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    model = toxicity_model(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+    return toxicity.without_toxic(docs, model, TOXIC_FROM)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id."""
     ready(spark)
-    classes = jaccard_join.join_similar(docs)
-    copies = stored(classes.filter("doc_id <> class_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return jaccard_join.without_copies(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

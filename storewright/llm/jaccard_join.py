@@ -164,3 +164,18 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, words: int = 5, recall
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("text_id", "doc_id").alias("text_id"),
     )
+
+
+def without_copies(docs: DataFrame, **rules) -> DataFrame:
+    """``docs`` with one document of each class of ``join_similar``, the one with the smallest id.
+
+    Keyword arguments are those of ``join_similar``.  Rows that repeat both id
+    and text count once.  Different texts under one id go only if all of them
+    are copies, and rows without an id stay.
+    """
+    classes = join_similar(docs, **rules).filter("doc_id is not null")
+    by_id = classes.groupBy("doc_id").agg(F.count("*").alias("n"), F.expr("bool_and(doc_id <> class_id)").alias("is_copy"))
+    by_id = stored(by_id.filter("is_copy or n > 1"), "near-copies")
+    repeated = stored(by_id.filter("not is_copy").select("doc_id"), "repeated-documents")
+    once = docs.join(by_id.select("doc_id"), "doc_id", "left_anti")
+    return once.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)

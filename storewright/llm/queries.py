@@ -105,15 +105,16 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.join_similar(table(spark, folder, "documents"))
 
 
-def toxicity_scores(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
-    """Scores of ``docs`` by a lexicon learnt from two thirds of the labelled documents."""
-    model = toxicity.fit(labelled.filter(_fold(3) != 1), labels)
-    return toxicity.score(docs, model).withColumn("held_out", _fold(3) == 1)
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A lexicon learnt from two thirds of the labelled documents."""
+    return toxicity.fit(docs.filter(_fold(3) != 1), labels)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document."""
     ready(spark)
     docs = table(spark, folder, "documents")
-    scores = toxicity_scores(docs, docs, table(spark, folder, "labels"))
-    return scores.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "n_terms")
+    scores = toxicity.score(docs, toxicity_model(docs, table(spark, folder, "labels")))
+    return scores.select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "n_terms"
+    )

@@ -120,13 +120,14 @@ def describe(spans: Column) -> Column:
 def mask(docs: DataFrame, **rules) -> DataFrame:
     """``docs`` with every live secret replaced by ``[SECRET]``; all rows stay, and so do copied examples.
 
-    Keyword arguments are those of ``scan``.  Secrets are masked by document
-    id, so rows that share an id should share their text; null texts stay null.
+    Keyword arguments are those of ``scan``.  Null texts stay null, and ids may
+    be null or repeated.
     """
-    live = scan(docs, **rules).select("doc_id", F.filter("spans", lambda s: s["live"]).alias("secrets"))
+    document = F.struct("doc_id", F.xxhash64("text").alias("text_key"))  # texts that share an id have their own secrets
+    live = scan(docs.withColumn("doc_id", document), **rules).select("doc_id", F.filter("spans", lambda s: s["live"]).alias("secrets"))
     live = stored(live.filter(F.size("secrets") > 0).dropDuplicates(["doc_id"]), "live-secrets")
-    row, secrets = free_name(docs.columns, "row"), free_name(docs.columns, "secrets")
-    joined = docs.join(live.toDF("secret_doc", secrets), F.col("doc_id").eqNullSafe(F.col("secret_doc")), "left")
+    owner, secrets = free_name(docs.columns, "secret_doc"), free_name(docs.columns, "secrets")
+    joined = docs.join(live.toDF(owner, secrets), document.eqNullSafe(F.col(owner)), "left")
 
     def step(state: Column, s: Column) -> Column:
         free = s["value_start"] >= state["at"]  # spans of two kinds may overlap

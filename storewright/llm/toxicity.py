@@ -11,11 +11,12 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -210,6 +211,13 @@ def _fit_curve(rows: pd.DataFrame) -> np.ndarray:
     return curve
 
 
+def _scores(texts: Iterable[str | None], automaton, curve: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """The score and the number of terms of each text."""
+    found = [features(t, automaton) for t in texts]
+    x = np.array([(1.0, total, density) for _, total, density in found]).reshape(-1, 3)
+    return 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30))), [n for n, _, _ in found]
+
+
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``n_terms`` for every whole text.
 
@@ -219,14 +227,25 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        automaton, curve = shared.value.automaton(), shared.value.curve
+        automaton = shared.value.automaton()
         for batch in batches:
-            found = [features(t, automaton) for t in batch["text"]]
-            x = np.array([(1.0, total, density) for _, total, density in found]).reshape(-1, 3)
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
-                "score": 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30))),
-                "n_terms": [n for n, _, _ in found],
-            })
+            scores, terms = _scores(batch["text"], automaton, shared.value.curve)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "n_terms": terms})
 
     return docs.select("doc_id", "text").mapInPandas(apply, "doc_id long, score double, n_terms long")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores below ``toxic_from``, with all of their columns.
+
+    Each row is judged by its own text, so ids may be null or repeated.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = shared.value.automaton()
+        for batch in batches:
+            scores, _ = _scores((t.as_py() for t in batch.column("text")), automaton, shared.value.curve)
+            yield batch.filter(pa.array(scores < toxic_from))
+
+    return docs.mapInArrow(apply, docs.schema)
