@@ -1,8 +1,8 @@
 """Gold marts over the silver tables.
 
-Every mart counts expired versions of the history inputs by default, as the
-original warehouse queries do; ``current_only=True`` keeps only active
-versions of every history input before joining.  Facts are aggregated to the
+Every mart counts expired versions of the history inputs by default;
+``current_only=True`` keeps only active versions of every history input before
+joining.  Facts are aggregated to the
 join key before they meet a dimension, so fact rows never multiply one
 another and no join shuffles raw fact rows more than once.
 """

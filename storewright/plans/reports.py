@@ -166,14 +166,13 @@ def approx_top_products(items: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     Counting per product combines map-side, so the shuffle carries one row
     per product and map task whatever the skew; the shares are exact, which
-    is within any stated tolerance.  The total is read back as one number.
+    is within any stated tolerance.  Their total is a subquery over the same
+    counts, which Spark shuffles once for both.
     """
     lines = current(items).filter(F.col("product_id").isNotNull())
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.select(
-        "product_id", (F.col("n") / F.lit(max(total, 1))).alias("est_share")
-    ).filter(F.col("est_share") >= min_share)
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.select("product_id", (F.col("n") / total).alias("est_share")).filter(F.col("est_share") >= min_share)
 
 
 # ---------------------------------------------------------------- orphans
