@@ -7,7 +7,7 @@ manual or an example, one that a single owner has looks live.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storewright.llm.storage import free_name, stored
@@ -20,68 +20,81 @@ KINDS = {
     "hex": (r"[0-9a-f]{16,}", 0, 16, True),
     "opaque": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]*[0-9])(?=[A-Za-z0-9+/_=-]*[a-z])(?=[A-Za-z0-9+/_=-]*[A-Z])[A-Za-z0-9+/_=-]{20,}", 0, 20, False),
 }
-SPAN = "struct<start:long,rank:int,end:long,value_start:long,value:string,varied:boolean>"
 MASK = "[SECRET]"
+#: Texts are rebuilt from blocks of this many characters, so that a place in a long text is found at once.
+BLOCK_CHARS = 1024
 
 
-def _found(text: Column, rank: int, pattern: str, group: int, shortest: int) -> Column:
-    """Spans of one kind, in code points.
+def _counts(rank: Column) -> Column:
+    """Whether matches of a kind count on their own."""
+    return F.get(F.array(*[F.lit(rule[3]) for rule in KINDS.values()]), rank)
 
-    Splitting at the pattern gives the gaps between its matches, so the spans
-    follow from lengths alone.
-    """
+
+def _matches(text: Column, rank: int, pattern: str, group: int, shortest: int) -> Column:
+    """Matches of one kind in order, each with the characters from the end of the one before to its own end."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
     gaps = F.slice(F.transform(F.split(text, pattern, -1), F.length), F.lit(1), F.size(matches))
-    parts = F.arrays_zip(gaps.alias("gap"), F.transform(matches, F.length).alias("size"), values.alias("value"))
-
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        end = start + part["size"]
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-            (end - F.length(part["value"])).alias("value_start"), F.sha2(part["value"], 256).alias("value"),
+    found = F.transform(
+        F.arrays_zip(gaps.alias("gap"), F.transform(matches, F.length).alias("size"), values.alias("value")),
+        lambda m: F.struct(
+            F.lit(rank).alias("rank"), (m["gap"] + m["size"]).alias("step"), m["size"].alias("size"), F.length(m["value"]).alias("value_size"),
+            F.when(F.length(m["value"]) >= shortest, F.sha2(m["value"], 256)).alias("value"),
             # Placeholders such as xxxxxxxxxxxx have few different characters.
-            (F.size(F.array_distinct(F.split(part["value"], ""))) >= 6).alias("varied"),
-        )
-        kept = F.when(F.length(part["value"]) >= shortest, F.array(span)).otherwise(F.array().cast(f"array<{SPAN}>"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
-
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    spans = F.aggregate(parts, start, step, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+            (F.size(F.array_distinct(F.split(m["value"], ""))) >= 6).alias("varied"),
+        ),
+    )
+    none = F.array().cast("array<struct<rank:int,step:int,size:int,value_size:int,value:string,varied:boolean>>")
+    return F.when(text.rlike(pattern), found).otherwise(none)
 
 
-def candidates(docs: DataFrame, repository: str = "source", owner: str = "source") -> DataFrame:
-    """Every row of ``docs`` with its candidate spans: ``row``, ``doc_id``, ``repository``, ``owner``, ``spans``.
+def candidates(docs: DataFrame, repository: str = "source", owner: str = "source") -> tuple[DataFrame, DataFrame]:
+    """All rows of ``docs`` (``row``, ``doc_id``, ``n_matches``), and their candidates.
 
+    Candidates have ``row``, ``doc_id``, ``repository``, ``owner``, ``rank`` (of
+    the kind), ``start``, ``end``, ``value_start``, ``value`` and ``varied``.
     The secrets themselves are kept as SHA-256 hashes only.  ``row`` tells rows
-    with equal ids apart.
+    with equal ids apart.  Places are running sums over a text's matches, so a
+    text may hold any number of them.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    by_kind = [_found(text, i, *rule[:3]) for i, rule in enumerate(KINDS.values())]
-    sure = [i for i, rule in enumerate(KINDS.values()) if rule[3]]
-    found = docs.select(
-        "doc_id", F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"),
-        F.concat(*[by_kind[i] for i in sure]).alias("base"),
-        F.concat(*[k for i, k in enumerate(by_kind) if i not in sure]).alias("added"),
+    matches = F.concat(*[_matches(text, i, *rule[:3]) for i, rule in enumerate(KINDS.values())])
+    found = stored(docs.select(  # numbers rows once and for all
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.col(repository).cast("string").alias("repository"),
+        F.col(owner).cast("string").alias("owner"), matches.alias("matches"),
+    ), "secret-matches")
+    so_far = Window.partitionBy("row", "rank").orderBy("number")
+    spans = (
+        found.select("row", "doc_id", "repository", "owner", F.posexplode("matches").alias("number", "match"))
+        .select("row", "doc_id", "repository", "owner", "number", "match.*").repartition("row")
+        .withColumn("end", F.sum("step").over(so_far)).filter("value is not null")
+        .withColumns({"start": F.col("end") - F.col("size"), "value_start": F.col("end") - F.col("value_size")})
     )
-    apart = F.filter("added", lambda x: ~F.exists("base", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
-    spans = F.array_sort(F.concat("base", apart)).alias("spans")
-    rows = found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner", spans)
-    return stored(rows, "secret-candidates")  # numbers rows once and for all
+    # A match that doesn't count on its own must not overlap one that does: none that starts before its end reaches into it.
+    counts = _counts(F.col("rank"))
+    before_end = Window.partitionBy("row").orderBy(F.when(counts, F.col("start")).otherwise(F.col("end") - 1))
+    spans = spans.withColumn("reach", F.max(F.when(counts, F.col("end"))).over(before_end))
+    spans = spans.filter(counts | F.col("reach").isNull() | (F.col("reach") <= F.col("start")))
+    names = ("row", "doc_id", "repository", "owner", "rank", "start", "end", "value_start", "value", "varied")
+    return found.select("row", "doc_id", F.size("matches").alias("n_matches")), stored(spans.select(*names), "secret-candidates")
 
 
 def ownership(found: DataFrame) -> DataFrame:
     """How widely each candidate is spread: ``value``, ``n_found``, ``n_repositories``, ``n_owners``."""
-    values = found.select("repository", "owner", F.explode("spans.value").alias("value"))
-    once = values.groupBy("value", "repository", "owner").agg(F.count("*").alias("n"))
+    once = found.groupBy("value", "repository", "owner").agg(F.count("*").alias("n"))
     null_too = lambda c: F.countDistinct(F.coalesce(c, F.lit("\0")))
     return once.groupBy("value").agg(
         F.sum("n").alias("n_found"), null_too("repository").alias("n_repositories"), null_too("owner").alias("n_owners")
     )
 
 
+def _judged(found: DataFrame, max_owners: int) -> DataFrame:
+    """Candidates that count, with ``n_owners`` and ``live``."""
+    spread = stored(ownership(found), "secret-ownership")
+    live = (F.greatest("n_owners", "n_repositories") <= max_owners) & F.col("varied")
+    return found.join(spread, "value").withColumn("live", live).filter(_counts(F.col("rank")) | F.col("live"))
+
+
 def scan(docs: DataFrame, repository: str = "source", owner: str = "source", max_owners: int = 2) -> DataFrame:
     """One row for each of ``docs``: ``row``, ``doc_id``, ``spans``.
 
@@ -91,25 +104,14 @@ def scan(docs: DataFrame, repository: str = "source", owner: str = "source", max
     no placeholder.  Opaque values are listed only if live.  Null texts are
     empty, and null owners are one owner.
     """
-    found = candidates(docs, repository, owner)
-    spread = stored(ownership(found), "secret-ownership")
-    kinds = F.array(*map(F.lit, KINDS))
-    sure = F.array(*[F.lit(rule[3]) for rule in KINDS.values()])
-    live = (F.greatest("n_owners", "n_repositories") <= max_owners) & F.col("span.varied")
-    judged = (
-        found.select("row", "doc_id", F.explode("spans").alias("span"))
-        .join(spread, F.col("span.value") == F.col("value"))
-        .filter(F.get(sure, F.col("span.rank")) | live)
-        .groupBy("row", "doc_id")
-        .agg(F.array_sort(F.collect_list(F.struct(
-            F.col("span.start").alias("start"), F.col("span.rank").alias("rank"), F.col("span.end").alias("end"),
-            F.get(kinds, F.col("span.rank")).alias("kind"), F.col("span.value_start").alias("value_start"), "n_owners", live.alias("live"),
-        ))).alias("spans"))
-    )
-    none = judged.schema["spans"].dataType
-    without = found.filter(F.size("spans") == 0).select("row", "doc_id", F.array().cast(none).alias("spans"))
-    unlisted = found.filter(F.size("spans") > 0).select("row", "doc_id").join(judged, ["row", "doc_id"], "left")
-    return without.union(unlisted.select("row", "doc_id", F.coalesce("spans", F.array().cast(none))))
+    rows, found = candidates(docs, repository, owner)
+    kind = F.get(F.array(*map(F.lit, KINDS)), F.col("rank")).alias("kind")
+    span = F.struct("start", "rank", "end", kind, "value_start", "n_owners", "live")
+    listed = _judged(found, max_owners).groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("spans"))
+    none = F.array().cast(listed.schema["spans"].dataType)
+    without = rows.filter("n_matches = 0").select("row", "doc_id", none.alias("spans"))
+    others = rows.filter("n_matches > 0").join(listed, "row", "left")
+    return without.union(others.select("row", "doc_id", F.coalesce("spans", none)))
 
 
 def describe(spans: Column) -> Column:
@@ -117,27 +119,32 @@ def describe(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def mask(docs: DataFrame, **rules) -> DataFrame:
+def mask(docs: DataFrame, repository: str = "source", owner: str = "source", max_owners: int = 2) -> DataFrame:
     """``docs`` with every live secret replaced by ``[SECRET]``; all rows stay, and so do copied examples.
 
-    Keyword arguments are those of ``scan``.  Null texts stay null, and ids may
-    be null or repeated.
+    Secrets are live by the rules of ``scan``.  Null texts stay null, and ids
+    may be null or repeated.
     """
     document = F.struct("doc_id", F.xxhash64("text").alias("text_key"))  # texts that share an id have their own secrets
-    live = scan(docs.withColumn("doc_id", document), **rules).select("doc_id", F.filter("spans", lambda s: s["live"]).alias("secrets"))
-    live = stored(live.filter(F.size("secrets") > 0).dropDuplicates(["doc_id"]), "live-secrets")
-    owner, secrets = free_name(docs.columns, "secret_doc"), free_name(docs.columns, "secrets")
-    joined = docs.join(live.toDF(owner, secrets), document.eqNullSafe(F.col(owner)), "left")
-
-    def step(state: Column, s: Column) -> Column:
-        free = s["value_start"] >= state["at"]  # spans of two kinds may overlap
-        before = F.substring(F.col("text"), state["at"] + 1, s["value_start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"),
-            F.when(free, F.concat(state["text"], before, F.lit(MASK))).otherwise(state["text"]).alias("text"),
-        )
-
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-    rest = lambda s: F.concat(s["text"], F.substring(F.col("text"), s["at"] + 1, F.length("text")))
-    masked = F.when(F.col(secrets).isNull() | F.col("text").isNull(), F.col("text")).otherwise(F.aggregate(secrets, start, step, rest))
-    return joined.withColumn("text", masked).select(docs.columns)
+    _, found = candidates(docs.withColumn("doc_id", document), repository, owner)
+    # The text before each secret starts where the secrets before it end; secrets of two kinds may overlap.
+    earlier = Window.partitionBy("row").orderBy("value_start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    live = _judged(found, max_owners).filter("live").withColumn("from", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    before = F.when(F.col("value_start") >= F.col("from"), F.struct("from", (F.col("value_start") - F.col("from")).alias("size")))
+    kept = live.groupBy("row", "doc_id").agg(F.array_sort(F.collect_list(before)).alias("kept"), F.max("end").alias("rest"))
+    kept = stored(kept.drop("row").dropDuplicates(["doc_id"]), "live-secrets")
+    of, parts, rest = (free_name(docs.columns, c) for c in ("secret_doc", "kept_parts", "kept_rest"))
+    joined = docs.join(kept.toDF(of, parts, rest), document.eqNullSafe(F.col(of)), "left")
+
+    def without_secrets(blocks: Column) -> Column:
+        def part(start: Column, size: Column) -> Column:
+            first, skipped = F.floor(start / BLOCK_CHARS), start % BLOCK_CHARS
+            held = F.slice(blocks, (first + 1).cast("int"), (F.floor((skipped + size) / BLOCK_CHARS) + 1).cast("int"))
+            return F.substring(F.array_join(held, ""), (skipped + 1).cast("int"), size.cast("int"))
+
+        last = part(F.col(rest), F.length("text") - F.col(rest))
+        return F.array_join(F.concat(F.transform(parts, lambda p: part(p["from"], p["size"])), F.array(last)), MASK)
+
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+    masked = F.get(F.transform(F.array(blocks), without_secrets), F.lit(0))  # cuts the text into blocks once
+    return joined.withColumn("text", F.when(F.col(of).isNull() | F.col("text").isNull(), F.col("text")).otherwise(masked)).select(docs.columns)
