@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -156,10 +157,12 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = {"lang_pred": pa.string(), "score": pa.float64(), "langs": pa.list_(pa.string()), "shares": pa.list_(pa.float64())}
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, logs = shared.value.languages, shared.value.logs
         for batch in batches:
-            result = [(UNKNOWN, 0.0, [], [])] * len(batch)
+            result = [(UNKNOWN, 0.0, [], [])] * batch.num_rows
             held: list[np.ndarray] = []
             rows: list[int] = []
 
@@ -171,7 +174,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 rows.clear()
 
             waiting = 0
-            for row, text in enumerate(batch["text"]):
+            for row, text in enumerate(batch.column("text").to_pylist()):
                 units = _units(text, logs) if text and languages else ()
                 if len(units):
                     held.append(units)
@@ -181,6 +184,8 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     close()
                     waiting = 0
             close()
-            yield pd.DataFrame({"doc_id": batch["doc_id"], **{c: [r[i] for r in result] for i, c in enumerate(("lang_pred", "score", "langs", "shares"))}})
+            found = [pa.array([r[i] for r in result], kind) for i, kind in enumerate(columns.values())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *found], names=["doc_id", *columns])
 
-    return docs.select("doc_id", "text").mapInPandas(apply, "doc_id long, lang_pred string, score double, langs array<string>, shares array<double>")
+    ids = F.col("doc_id").cast("long").alias("doc_id")
+    return docs.select(ids, "text").mapInArrow(apply, "doc_id long, lang_pred string, score double, langs array<string>, shares array<double>")

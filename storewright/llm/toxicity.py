@@ -226,13 +226,14 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value.automaton()
         for batch in batches:
-            scores, terms = _scores(batch["text"], automaton, shared.value.curve)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "n_terms": terms})
+            scores, terms = _scores((t.as_py() for t in batch.column("text")), automaton, shared.value.curve)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores), pa.array(terms, pa.int64())], names=["doc_id", "score", "n_terms"])
 
-    return docs.select("doc_id", "text").mapInPandas(apply, "doc_id long, score double, n_terms long")
+    ids = F.col("doc_id").cast("long").alias("doc_id")
+    return docs.select(ids, "text").mapInArrow(apply, "doc_id long, score double, n_terms long")
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float) -> DataFrame:
