@@ -73,6 +73,18 @@ def test_linked_vectors_match_brute_force(spark):
     assert embedding_dedup.link_embeddings(spark.createDataFrame([], VECTORS)).count() == 0
 
 
+def test_no_link_is_lost_in_a_dense_group(spark):
+    """Several thousand made-up vectors around one direction, with a mean cosine of 0.9, among scattered ones."""
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((5000, 64))
+    x[:4000] = x[0] / np.linalg.norm(x[0]) + x[:4000] / 24
+    rows = [(i, v.astype("f4").tolist(), 0, "s", "t") for i, v in enumerate(x)]
+    found = embedding_dedup.link_embeddings(spark.createDataFrame(rows, VECTORS)).toPandas().set_index("vec_id")["n_links"]
+    _, x, _ = units(rows)
+    links = (x @ x.T >= 0.93).sum(1) - 1
+    assert links.sum() > 100_000 and found.sort_index().tolist() == links.tolist()
+
+
 def test_components_of_a_long_path(spark):
     ids = [*range(200)]
     random.Random(3).shuffle(ids)
