@@ -20,7 +20,7 @@ from storewright.operators.history import current, valid_at
 from storewright.plans import control, gold, ingest, insights, reports, warehouse
 from storewright.plans.silver import Silver, bronze_for, history, history_source, lookup
 from storewright.session import new_work_dir, use_utc
-from storewright.sinks.landing import land_json, read_landed_json
+from storewright.sinks.landing import land_json, read_landed_json, read_snapshots
 from storewright.sinks.store import TableStore
 from storewright.sources.database import ExportedTables
 from storewright.sources.landed import (
@@ -32,7 +32,7 @@ from storewright.sources.landed import (
     with_batch_time,
 )
 from storewright.sources.reviews import decode_payloads
-from storewright.specs import CHANGE_COLUMN, EXTRACT_SCHEMAS, HISTORIES, LOOKUP_REQUIRED
+from storewright.specs import CHANGE_COLUMN, EXTRACT_SCHEMAS, HISTORIES, LOOKUP_REQUIRED, REVIEW_FIELDS, REVIEW_SCHEMA
 
 # The daily run this export was cut for, and the reporting instants used by
 # its point-in-time views.
@@ -482,12 +482,21 @@ def ingest_review_feed(spark: SparkSession, root: str, day: str = REVIEW_DAY) ->
     return landed
 
 
+def _with_snapshots(exported: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Landed review snapshots, and the exported reviews that the snapshot of their day lacks."""
+    key = F.coalesce("id", F.to_json(F.struct(*REVIEW_FIELDS))).alias("key")  # a review without an id is known by all of its fields
+    known = snapshots.select("snapshot_date", key).distinct()
+    return exported.select("*", key).join(known, ["snapshot_date", "key"], "left_anti").drop("key").unionByName(snapshots)
+
+
 def _with_landed(spark: SparkSession, root: str, landing: str) -> dict[str, DataFrame]:
-    """Bronze over the export's landed batches plus the batches that runs have landed."""
+    """Bronze over the export's landed batches plus the batches and review snapshots that runs have landed."""
     out = {}
     for t in warehouse.SILVER_ORDER:
         df = bronze_for(spark, root, t)
-        if t != "customer_reviews":
+        if t == "customer_reviews":
+            df = _with_snapshots(with_batch_time(df, "snapshot_date"), read_snapshots(spark, landing, REVIEW_SCHEMA))
+        else:
             new = read_landed_json(spark, landing, t, EXTRACT_SCHEMAS[t]).withColumn("batch_date", batch_date_of("source_file"))
             df = with_batch_time(df).unionByName(new)
         out[t] = df
