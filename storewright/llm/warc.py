@@ -35,18 +35,19 @@ def _file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def repeats(pages: DataFrame) -> DataFrame:
-    """``page_id`` and ``refers_to`` of pages whose payload a page with a smaller id has too."""
+    """``page_id``, payload ``digest`` and ``refers_to`` of pages whose payload a page with a smaller id has too."""
     digests = pages.filter(F.length("payload") >= LEAST_REVISIT).select("page_id", F.sha2("payload", 256).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    return digests.join(first, "digest").filter("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(first, "digest").filter("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
-def _head(page: int, url: str | None, size: int, digest: str, refers_to: int | None, date: str) -> bytes:
+def _head(page: int | None, url: str | None, size: int, digest: str, refers_to: int | None, date: str) -> bytes:
     """WARC and HTTP header of one record; a revisit has no payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     uri = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or "about:blank")
+    record = f"urn:uuid:{uuid.uuid4()}" if page is None else f"urn:page:{page}"
     fields = [
-        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page}>",
+        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{record}>",
         f"WARC-Target-URI: {uri}", f"WARC-Date: {date}", f"WARC-Payload-Digest: sha256:{digest}",
         *([] if refers_to is None else [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {PROFILE}"]),
         "Content-Type: application/http; msgtype=response", f"Content-Length: {len(http) + (size if refers_to is None else 0)}",
@@ -57,23 +58,25 @@ def _head(page: int, url: str | None, size: int, digest: str, refers_to: int | N
 def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:00Z", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Write a record for each of ``pages`` below ``folder``, a shared folder.
 
-    ``pages`` has ``page_id``, ``url``, ``html``.  Each record is a gzip member
-    of its own.  Returns ``path``, ``offset``, ``size`` of the records.  A task
+    ``pages`` has ``page_id``, ``url``, ``html``.  Different payloads under one
+    id are each kept.  A page without an id gets a random record id, is always
+    written whole, and has a null ``page_id`` when read.  Each record is a gzip
+    member of its own.  Returns ``path``, ``offset``, ``size`` of the records.  A task
     that runs again writes new archives; only those of the attempt that
     succeeded are in the result.
     """
     pages = pages.select(
         F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")
-    ).filter("page_id is not null")
-    earlier = stored(repeats(pages), "revisits").withColumnRenamed("page_id", "repeat_id")
-    rows = pages.join(earlier, pages["page_id"] == earlier["repeat_id"], "left").withColumn("size", F.length("payload").cast("long"))
+    ).withColumn("digest", F.sha2("payload", 256))
+    earlier = stored(repeats(pages), "revisits")
+    rows = pages.join(earlier, ["page_id", "digest"], "left").withColumn("size", F.length("payload").cast("long"))
     chunks = F.transform(
         F.sequence(F.lit(0).cast("long"), F.greatest(F.lit(0), F.ceil(F.col("size") / chunk_bytes) - 1)),
         lambda i: F.substring("payload", (i * chunk_bytes + 1).cast("int"), F.lit(chunk_bytes)),
     )
     none = F.array(F.lit(b""))
     rows = rows.select(
-        "page_id", "url", "size", F.sha2("payload", 256).alias("digest"), "refers_to",
+        "page_id", "url", "size", "digest", "refers_to",
         F.posexplode(F.when(F.col("refers_to").isNull(), chunks).otherwise(none)).alias("chunk_no", "chunk"),
     )
 
@@ -148,7 +151,8 @@ def _chunks(member: Iterator[bytes], chunk_bytes: int) -> Iterator[tuple]:
         data += next(member)
     head, http, data = data.split(b"\r\n\r\n", 2)
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    page = int(fields["WARC-Record-ID"].removeprefix("<urn:page:").removesuffix(">"))
+    named = re.fullmatch(r"<urn:page:(-?\d+)>", fields["WARC-Record-ID"])
+    page = int(named[1]) if named else None
     size = int(re.search(rb"Content-Length: (\d+)", http)[1])
     kind, earlier = fields["WARC-Type"], fields.get("WARC-Refers-To")
     if kind == "revisit":

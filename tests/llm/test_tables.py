@@ -114,3 +114,15 @@ def test_archives_round_trip(spark, scratch_dir):
     archive = b"".join(gzip.open(os.path.join(scratch_dir, f)).read() for f in os.listdir(scratch_dir) if f.endswith(".gz"))
     assert archive.count(b"WARC-Record-ID: ") == len(html)
     assert warc.read_archives(warc.write_archives(pages.limit(0), scratch_dir), scratch_dir).count() == 0
+
+
+def test_archives_keep_every_payload(spark, scratch_dir):
+    """Made-up pages: one id with a repeated and a new payload, and pages without an id."""
+    a, b, c = "a" * 200, "b" * 200, "c" * 200
+    pages = spark.createDataFrame([(1, "u", a), (2, "u", a), (2, "u", b), (None, "u", c), (None, "u", c), (None, "u", a)], "page_id long, url string, html string")
+    found = warc.read_archives(warc.write_archives(pages, scratch_dir), scratch_dir).collect()
+    records = [(r["page_id"], bytes(r["chunk"]).decode(), r["record_type"], r["refers_to"]) for r in found]
+    assert sorted(records, key=str) == sorted([
+        (1, a, "response", None), (2, "", "revisit", 1), (2, b, "response", None),
+        (None, c, "response", None), (None, c, "response", None), (None, a, "response", None),
+    ], key=str)
