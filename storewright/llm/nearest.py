@@ -71,7 +71,7 @@ def fit(distinct: DataFrame, k: int, recall: float, max_vectors: int, seed: int)
     best = np.argsort(-cosines, axis=1)[:, :k]
     ranks = np.argsort(np.argsort(-(x[tried] @ centroids.T), axis=1), axis=1)
     needed = np.take_along_axis(ranks, nearest[best], 1) + 1
-    probes = count if len(x) <= 2000 else int(np.quantile(needed, recall))
+    probes = int(np.quantile(needed, recall, method="higher")) if needed.size else count
     rotation = np.linalg.qr(rng.standard_normal((x.shape[1], x.shape[1])))[0]
     return Lists(centroids.astype("f4"), min(count, probes), rotation)
 

@@ -55,6 +55,22 @@ def test_nearest_vectors_match_brute_force(spark):
     assert nearest.nearest(spark.createDataFrame([], VECTORS), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_are_found_when_lists_are_left_out(spark):
+    """Made-up vectors in 40 groups, so a few lists hold the neighbours of each."""
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((40, 16))[np.arange(1600) % 40] + 0.3 * rng.standard_normal((1600, 16))
+    rows = [(i, v.astype("f4").tolist(), 0, "s", "t") for i, v in enumerate(x)]
+    table = spark.createDataFrame(rows, VECTORS)
+    lists = nearest.fit(table.select(F.col("vec_id").alias("id"), "embedding"), 5, 0.97, 20_000, 29)
+    assert lists.probes < len(lists.centroids)
+    found = nearest.nearest(table, F.col("vec_id") % 4 == 0).groupBy("query_id").agg(F.collect_set("vec_id").alias("ids")).collect()
+    _, x, _ = units(rows)
+    cosines = x @ x.T
+    np.fill_diagonal(cosines, -2)
+    hits = sum(len({*r["ids"]} & {*np.argsort(-cosines[r["query_id"]])[:5].tolist()}) for r in found)
+    assert len(found) == 400 and hits / 2000 > 0.95
+
+
 def test_linked_vectors_match_brute_force(spark):
     rows = made_up_vectors(900)
     found = embedding_dedup.link_embeddings(spark.createDataFrame(rows, VECTORS), leaf_size=40).toPandas().set_index("vec_id")
