@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import storewright
-from storewright.llm import chat, embedding_dedup, jaccard_join, language, mixing, packing, secrets, toxicity, warc
+from storewright.llm import chat, embedding_dedup, jaccard_join, language, mixing, packing, secrets, token_links, toxicity, warc
 from storewright.llm import nearest as vectors
 from storewright.llm.storage import table
 from storewright.session import new_work_dir, use_utc
@@ -118,3 +118,11 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "n_terms"
     )
+
+
+def linked_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common their pairs are."""
+    ready(spark)
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    documents, _ = token_links.link_tokens(table(spark, folder, "documents"), tokenizer_file(), pieces)
+    return documents
