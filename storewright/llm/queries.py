@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import storewright
-from storewright.llm import chat, embedding_dedup, jaccard_join, language, mixing, packing, secrets, token_links, toxicity, warc
+from storewright.llm import (
+    chat, embedding_dedup, jaccard_join, language, mixing, packing, passages, secrets, token_links, toxicity, warc,
+)
 from storewright.llm import nearest as vectors
 from storewright.llm.storage import table
 from storewright.session import new_work_dir, use_utc
@@ -126,3 +128,9 @@ def linked_tokens(spark: SparkSession, folder: str) -> DataFrame:
     pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     documents, _ = token_links.link_tokens(table(spark, folder, "documents"), tokenizer_file(), pieces)
     return documents
+
+
+def cut_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one has."""
+    ready(spark)
+    return passages.cut_repeats(table(spark, folder, "documents")).drop("spans")
