@@ -86,16 +86,18 @@ def _anchored(docs: DataFrame, length: int, known: object = None) -> DataFrame:
         columns = anchor[chosen], docs[section], keys[section], before[section] + start
         yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(texts, pa.binary())], names=[f.split()[0] for f in STRETCH.split(", ")])
 
+    section_bytes = SECTION_BYTES
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         size = 0
         for batch in batches:
             for doc, key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 text = text.as_py()
-                for start in range(0, len(text) - length + 1, SECTION_BYTES):
-                    held.append((doc, key, start, text[start : start + SECTION_BYTES + length - 1]))
+                for start in range(0, len(text) - length + 1, section_bytes):
+                    held.append((doc, key, start, text[start : start + section_bytes + length - 1]))
                     size += len(held[-1][3])
-                    if size >= SECTION_BYTES:
+                    if size >= section_bytes:
                         yield from rows(held)
                         held, size = [], 0
         if held:
@@ -175,10 +177,10 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int, lane: int =
     return found[order]
 
 
-def earliest(texts: pa.BinaryArray, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def earliest(texts: pa.BinaryArray, docs: np.ndarray, length: int, shard_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each string of ``length`` bytes in ``texts``: its text, its start there, and the smallest of ``docs`` that has it."""
     sizes = np.diff(np.frombuffer(texts.buffers()[1], "i4")[texts.offset : texts.offset + len(texts) + 1]).astype("i8")
-    shard = (np.cumsum(sizes) - sizes) // SHARD_BYTES
+    shard = (np.cumsum(sizes) - sizes) // shard_bytes
     bounds = np.searchsorted(shard, np.arange(shard[-1] + 2))
     whole = np.frombuffer(b"".join(texts.to_pylist()), "u1")
     ends = np.append(0, np.cumsum(sizes))
@@ -210,7 +212,7 @@ def earliest(texts: pa.BinaryArray, docs: np.ndarray, length: int) -> tuple[np.n
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
-def _repeats(table: pa.Table, length: int) -> pa.Table:
+def _repeats(table: pa.Table, length: int, shard_bytes: int) -> pa.Table:
     """Where rows of ``table``, stretches with whole groups of equal anchors, hold strings of a smaller document."""
     table = table.sort_by("anchor").combine_chunks()
     docs = table["doc_id"].to_numpy()
@@ -218,7 +220,7 @@ def _repeats(table: pa.Table, length: int) -> pa.Table:
     code = coded.indices.to_numpy()
     first = np.full(len(coded.dictionary), np.iinfo("i8").max)
     np.minimum.at(first, code, docs)
-    of_text, start, least = earliest(coded.dictionary, first, length)
+    of_text, start, least = earliest(coded.dictionary, first, length, shard_bytes)
     # A stretch that a smaller document holds too repeats as a whole.
     again = docs > first[code]
     size = np.array([len(t) for t in coded.dictionary.to_pylist()])
@@ -283,9 +285,10 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     known = docs.sparkSession.sparkContext.broadcast(_filter(anchors, size["anchors"]))
     hot = stored(anchors.filter(F.col("n") > HOT).select("anchor"), "hot-anchors")
     rows = _anchored(docs, length, known)
+    shard_bytes = SHARD_BYTES
     tasks = F.lit(1 + size["places"] // TASK_STRETCHES)
     usual = rows.join(hot, "anchor", "left_anti").withColumn("task", F.pmod(F.xxhash64("anchor"), tasks))
-    usual = usual.groupBy("task").applyInArrow(lambda table: _repeats(table, length), REPEAT)
+    usual = usual.groupBy("task").applyInArrow(lambda table: _repeats(table, length, shard_bytes), REPEAT)
     if hot.isEmpty():
         return _joined(usual)
     return _joined(usual.union(_hot_repeats(stored(rows.join(hot, "anchor", "left_semi"), "hot-places"), length)))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 import storewright
 from storewright.llm import (
-    chat, embedding_dedup, jaccard_join, language, mixing, packing, passages, secrets, token_links, toxicity, warc,
+    chat, embedding_dedup, jaccard_join, language, mixing, packing, passages, phrases, secrets, token_links, toxicity,
+    warc,
 )
 from storewright.llm import nearest as vectors
 from storewright.llm.storage import table
@@ -134,3 +135,9 @@ def cut_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that an earlier one has."""
     ready(spark)
     return passages.cut_repeats(table(spark, folder, "documents")).drop("spans")
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words belong together."""
+    ready(spark)
+    return phrases.collocations(table(spark, folder, "documents"))

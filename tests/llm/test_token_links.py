@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from storewright.llm import packing, token_links
@@ -91,11 +92,19 @@ def test_links_match_a_plain_reading(spark, monkeypatch):
     assert {(r["a"], r["b"]): r["n"] for r in pairs.collect()} == dict(counts)
 
 
-def test_long_texts_and_many_links(spark, monkeypatch):
+def test_links_are_counted_alike_in_slices(monkeypatch):
+    rng = np.random.default_rng(4)
+    group_a, group_b = np.sort(rng.integers(0, 40, 200)), np.sort(rng.integers(0, 40, 150))
+    tokens = rng.integers(0, 9, 200), rng.integers(0, 9, 150), group_a, group_b, group_a // 10, 4, 9
+    whole = token_links._pairs(*tokens)
+    monkeypatch.setattr(token_links, "LINKS", 50)
+    assert all((a == b).all() for a, b in zip(whole, token_links._pairs(*tokens)))
+
+
+def test_long_texts_are_encoded_in_parts(monkeypatch):
     text = " ".join(odd_texts()[i] for i in range(60))
     a, b = token_links.Tokenizers(*(open(f, "rb").read() for f in files())).encode(text)
     monkeypatch.setattr(packing, "PART_CHARS", 500)
-    monkeypatch.setattr(token_links, "LINKS", 100)
     tokenizers = token_links.Tokenizers(*(open(f, "rb").read() for f in files()))
     in_parts = tokenizers.encode(text)
     assert a.tolist() == in_parts[0].tolist() and b.tolist() == in_parts[1].tolist()
