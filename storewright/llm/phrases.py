@@ -14,6 +14,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -131,17 +132,18 @@ def count_phrases(words: np.ndarray, lang: str, since: np.ndarray, step: int, lo
 
 
 def _scan(texts: DataFrame, since: np.ndarray, step: int, longest: int) -> DataFrame:
-    """Counts of one scan: ``lang``, ``phrase``, ``n``."""
-    shared = texts.sparkSession.sparkContext.broadcast(since)
+    """Counts of one scan, written: ``lang``, ``phrase``, ``n``."""
+    # Most slots are unused, so this is small; each scan has its own, which goes with it.
+    shared = texts.sparkSession.sparkContext.broadcast(zstandard.compress(since.tobytes(), 1))
     together = WORDS * ID
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[bytes]] = {}
-        size = 0
+        size, since = 0, np.frombuffer(zstandard.decompress(shared.value), "u1")
 
         def counted() -> Iterator[pa.RecordBatch]:
             for lang, texts in held.items():
-                for phrases, n in count_phrases(np.frombuffer(bytes(ID).join(texts), "u8"), lang, shared.value, step, longest):
+                for phrases, n in count_phrases(np.frombuffer(bytes(ID).join(texts), "u8"), lang, since, step, longest):
                     yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), phrases, pa.array(n, pa.int64())], names=["lang", "phrase", "n"])
 
         for batch in batches:
@@ -153,7 +155,10 @@ def _scan(texts: DataFrame, since: np.ndarray, step: int, longest: int) -> DataF
                 held, size = {}, 0
         yield from counted()
 
-    return texts.select("lang", "words").mapInArrow(run, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    counts = texts.select("lang", "words").mapInArrow(run, "lang string, phrase binary, n long")
+    found = stored(counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "phrase-counts")
+    shared.destroy()
+    return found
 
 
 def _frequent_slots(counts: DataFrame, least: int, slots: int) -> np.ndarray:
@@ -177,7 +182,7 @@ def _count_all(spark, folder: str, least: int, longest: int) -> DataFrame:
     schema = "lang string, words binary, shard int"
     while step < last + SHARDS:
         texts = spark.read.schema(schema).parquet(folder).filter(F.col("shard") == step % SHARDS)
-        scans.append(stored(_scan(texts, since, step, longest), "phrase-counts"))
+        scans.append(_scan(texts, since, step, longest))
         recent = scans[-SHARDS:]
         counts = recent[0]
         for scan in recent[1:]:
