@@ -42,6 +42,11 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _closest(x: np.ndarray, centroids: np.ndarray, rows: int = 4096) -> np.ndarray:
+    """The list of each row of ``x``, found in blocks to bound memory."""
+    return np.concatenate([(x[i : i + rows] @ centroids.T).argmax(1) for i in range(0, len(x), rows)])
+
+
 def fit(distinct: DataFrame, k: int, recall: float, max_vectors: int, seed: int) -> Lists | None:
     """Learn centroids from about ``max_vectors`` vectors, chosen by hash.
 
@@ -59,12 +64,12 @@ def fit(distinct: DataFrame, k: int, recall: float, max_vectors: int, seed: int)
     count = min(len(x), max(1, math.ceil(math.sqrt(n) / 4)))
     centroids = x[rng.choice(len(x), count, replace=False)]
     for _ in range(12):
-        nearest = (x @ centroids.T).argmax(1)
+        nearest = _closest(x, centroids)
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, x)
         size = np.linalg.norm(sums, axis=1, keepdims=True)
         centroids = np.where(size > 0, sums / np.maximum(size, 1e-12), centroids)
-    nearest = (x @ centroids.T).argmax(1)
+    nearest = _closest(x, centroids)
     tried = rng.choice(len(x), min(len(x), 500), replace=False)
     cosines = x[tried] @ x.T
     cosines[np.arange(len(tried)), tried] = -2
@@ -82,12 +87,16 @@ def scan(queries: np.ndarray, x: np.ndarray, k: int, confidence: float = 3.0) ->
     Both are rotated unit vectors.  The whole distance to some first rows bounds
     the k-th best.  With ``d`` of ``D`` columns seen, a row is dropped if its
     distance over them is over ``d / D`` of the bound by more than
-    ``confidence`` standard errors.
+    ``confidence`` standard errors.  The best of the first rows always stay, so
+    each query gets ``k`` rows, or all if there are fewer.
     """
     size = x.shape[1]
+    if len(x) <= k:
+        return [np.arange(len(x))] * len(queries)
     first = x[: max(4 * k, len(x) // 8)]
     near = 2 - 2 * queries @ first.T
-    bound = np.partition(near, k - 1, axis=1)[:, k - 1] if len(first) >= k else np.full(len(queries), 4.0)
+    stay = np.argpartition(near, k - 1, axis=1)[:, :k]
+    bound = np.take_along_axis(near, stay, 1).max(1)
     partial = np.zeros((len(queries), len(x)), "f4")
     row = column = None
     for start in range(0, size, BLOCK):
@@ -104,7 +113,8 @@ def scan(queries: np.ndarray, x: np.ndarray, k: int, confidence: float = 3.0) ->
             partial = partial + ((q[row] - c[column]) ** 2).sum(1)
             left = partial <= limit[row]
             row, column, partial = row[left], column[left], partial[left]
-    return np.split(column, np.searchsorted(row, np.arange(1, len(queries))))
+    left = np.split(column, np.searchsorted(row, np.arange(1, len(queries))))
+    return [np.union1d(a, b) for a, b in zip(left, stay)]
 
 
 def nearest(
@@ -117,7 +127,8 @@ def nearest(
     to the smaller ``vec_id``.  Vectors that are null, zero or hold a null or
     non-finite component take no part.  Equal vectors are scanned once; as only
     ``k`` of them can be an answer, those with the smallest ids stand for all.
-    All vectors must have the same length.
+    A query whose nearest lists hold few vectors is looked up in further ones,
+    so it gets ``k`` neighbours, or all other vectors if there are fewer.  All vectors must have the same length.
     """
     rows = embeddings.withColumn("is_query", F.coalesce(is_query, F.lit(False))).filter(F.col("vec_id").isNotNull() & usable())
     rows = rows.select(
@@ -133,25 +144,33 @@ def nearest(
         return embeddings.sparkSession.createDataFrame([], names)
     shared = embeddings.sparkSession.sparkContext.broadcast(lists)
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = shared.value
+        for batch in batches:
+            if len(batch):
+                near = _closest(_unit(vectors(pa.chunked_array([batch.column("embedding")]))).astype("f4"), found.centroids)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near, pa.int32())], names=[*batch.schema.names, "list"])
+
+    placed = distinct.select("id", "asks", "embedding").mapInArrow(place, "id long, asks boolean, embedding array<float>, list int")
+    placed = stored(placed, "vector-lists")
+    held = np.zeros(len(lists.centroids), "i8")
+    for row in placed.groupBy("list").count().collect():  # one row for each list
+        held[row["list"]] = row["count"]
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = shared.value
         for batch in batches:
             if len(batch):
-                near = _unit(vectors(pa.chunked_array([batch.column("embedding")]))).astype("f4") @ found.centroids.T
-                asks = batch.column("asks").to_numpy(zero_copy_only=False)
-                order = np.argpartition(-near, found.probes - 1, axis=1)[:, : found.probes]
-                probed = [o if a else None for o, a in zip(order, asks)]
+                order = np.argsort(-(_unit(vectors(pa.chunked_array([batch.column("embedding")]))).astype("f4") @ found.centroids.T), axis=1)
+                enough = (np.cumsum(held[order], axis=1) <= k).sum(1) + 1
+                probed = [o[:n] for o, n in zip(order, np.maximum(found.probes, enough))]
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(near.argmax(1), pa.int32()), pa.array(probed, pa.list_(pa.int32()))],
-                    names=[*batch.schema.names, "list", "probed"],
+                    [batch.column("id"), batch.column("embedding"), pa.array(probed, pa.list_(pa.int32()))], names=["id", "embedding", "probed"]
                 )
 
-    placed = stored(
-        distinct.select("id", "asks", "embedding").mapInArrow(assign, "id long, asks boolean, embedding array<float>, list int, probed array<int>"),
-        "vector-lists",
-    )
     # Both sides of a list are dealt into parts, and each part of one side meets each part of the other.
-    asked = placed.filter("asks").select("id", "embedding", F.explode("probed").alias("list"))
+    asked = placed.filter("asks").select("id", "embedding").mapInArrow(probe, "id long, embedding array<float>, probed array<int>")
+    asked = stored(asked, "vector-queries").select("id", "embedding", F.explode("probed").alias("list"))
     parts = placed.groupBy("list").agg(F.ceil(F.count("*") / TILE_VECTORS).cast("int").alias("parts"))
     asked_parts = asked.groupBy("list").agg(F.ceil(F.count("*") / TILE_QUERIES).cast("int").alias("asked_parts"))
     parts = stored(parts.join(asked_parts, "list"), "list-parts")
