@@ -65,7 +65,7 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, exponent: floa
     ``docs`` with ``copy`` (from 1) and ``shuffle_key``, the random order of
     the copies, by which each output partition is sorted; underscores are added
     to these names if ``docs`` has them.  Rows with the same id get the same
-    number of copies.  Null sources are one source, and null texts count as
+    number of copies, and so do rows without an id that have the same text.  Null sources are one source, and null texts count as
     empty.
     """
     rates = repetition_rates(docs, weights, exponent).select(
@@ -74,14 +74,15 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, exponent: floa
     rates = stored(rates, "repetition-rates")
     copy, key = free_name(docs.columns, "copy"), free_name(docs.columns, "shuffle_key")
     rows = docs.select(F.struct("*").alias("row"))
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id"), 11) * F.lit(2.0**-53)
+    known_by = ["row.doc_id", F.when(F.col("row.doc_id").isNull(), F.col("row.text"))]
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *known_by), 11) * F.lit(2.0**-53)
     drawn = rows.join(rates, F.col("row.source").eqNullSafe(F.col("rate_source"))).withColumn("uniform", uniform)
     times = F.col("poisson.first") + F.size(F.filter("poisson.cumulative", lambda p: p <= F.col("uniform")))
     copies = (
         drawn.select("row", times.alias("times"))
         .filter("times > 0")
         .select("row", F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("copy_number"))
-        .withColumn("order_key", F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy_number"))
+        .withColumn("order_key", F.xxhash64(F.lit(seed + 1), *known_by, "copy_number"))
     )
     shuffled = copies.repartition("order_key").sortWithinPartitions("order_key")
     return shuffled.select("row.*", F.col("copy_number").alias(copy), F.col("order_key").alias(key))
