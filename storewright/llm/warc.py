@@ -211,4 +211,6 @@ def read_archives(index: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYTES,
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
-    return ranges.repartition("path", "part").mapInArrow(read, CHUNK)
+    # Its rows are tiny, so Spark would merge them into one task if it chose the number.
+    parts = 1 + (index.agg(F.sum("size")).first()[0] or 0) // part_bytes
+    return ranges.repartition(parts, "path", "part").mapInArrow(read, CHUNK)
