@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 15
 #: Characters handled at once.
 PART_CHARS = 1 << 20
-#: Words of a text are joined into larger units beyond this many, to bound memory.
+#: Beyond this many words of a text, equal ones are counted instead of kept, to bound memory.
 MAX_UNITS = 1 << 18
 UNKNOWN = "und"
 
@@ -89,45 +89,57 @@ def fit(docs: DataFrame, max_texts: int = 4_000, seed: int = 3) -> LanguageModel
     return LanguageModel(languages, np.log(table / table.sum(0)).astype("f4"))
 
 
-def _units(text: str, logs: np.ndarray) -> np.ndarray:
-    """Log-likelihood of each word in each language."""
-    per_unit = 1 + len(text) // (4 * MAX_UNITS)
-    found = []
+def _counted(units: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Equal rows of ``units`` once, with their ``times`` added up."""
+    rows = np.ascontiguousarray(units).view(f"V{units.itemsize * units.shape[1]}").ravel()
+    _, first, place = np.unique(rows, return_index=True, return_inverse=True)
+    return units[first], np.bincount(place, times).astype("f4")
+
+
+def _units(text: str, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-likelihood of the words in each language, and how often each occurs."""
+    units, times = np.zeros((0, logs.shape[1]), "f4"), np.zeros(0, "f4")
     for start in range(0, len(text), PART_CHARS):
         grams, words = trigrams(text[start : start + PART_CHARS])
         if len(grams):
-            found.append(np.add.reduceat(logs[grams], words[::per_unit] if words[0] == 0 else np.r_[0, words][::per_unit], axis=0))
-    return np.concatenate(found) if found else np.zeros((0, logs.shape[1]), "f4")
+            found = np.add.reduceat(logs[grams], words if words[0] == 0 else np.r_[0, words], axis=0)
+            units, times = np.concatenate([units, found]), np.append(times, np.ones(len(found), "f4"))
+            if len(units) > MAX_UNITS:
+                units, times = _counted(units, times)
+    return units, times
 
 
-def _expect(likelihood: np.ndarray, starts: np.ndarray, of: np.ndarray, shares: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
+def _expect(
+    likelihood: np.ndarray, times: np.ndarray, starts: np.ndarray, of: np.ndarray, shares: np.ndarray, steps: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Shares of the languages in each text after ``steps``, and the texts' log-likelihood."""
-    sizes = np.diff(np.r_[starts, len(of)])[:, None]
+    sizes = np.add.reduceat(times, starts, dtype="f8")[:, None]
     for _ in range(steps):
         weighted = likelihood * shares[of]
-        weighted /= weighted.sum(1, keepdims=True)
+        weighted *= (times / weighted.sum(1))[:, None]
         shares = np.add.reduceat(weighted, starts, axis=0) / sizes
     total = np.einsum("ij,ij->i", likelihood, shares[of])
-    return shares, np.add.reduceat(np.log(np.maximum(total, 1e-30)), starts)
+    return shares, np.add.reduceat(times * np.log(np.maximum(total, 1e-30)), starts)
 
 
-def mixtures(units: list[np.ndarray], penalty: float = 3.0, steps: int = 6) -> np.ndarray:
-    """Shares of the languages in texts, given their words' log-likelihoods (at least one word each).
+def mixtures(counted: list[tuple[np.ndarray, np.ndarray]], penalty: float = 3.0, steps: int = 6) -> np.ndarray:
+    """Shares of the languages in texts, given their words' log-likelihoods and how often each occurs (at least one word each).
 
     Language sets grow by the next largest share; of these, the set with the
     largest likelihood less ``penalty`` times the logarithm of the number of
     words for each further language is taken.
     """
-    logs = np.concatenate(units)
-    sizes = np.array([len(u) for u in units])
-    starts, of = np.r_[0, np.cumsum(sizes)[:-1]], np.repeat(np.arange(len(units)), sizes)
+    logs, times = (np.concatenate(side) for side in zip(*counted))
+    rows = np.array([len(u) for u, _ in counted])
+    starts, of = np.r_[0, np.cumsum(rows)[:-1]], np.repeat(np.arange(len(rows)), rows)
+    sizes = np.add.reduceat(times, starts, dtype="f8")
     best = logs.max(1, keepdims=True)
     likelihood = np.maximum(np.exp(logs - best), np.float32(1e-20))
-    singles = np.add.reduceat((logs - best).astype("f8"), starts, axis=0)
+    singles = np.add.reduceat((logs - best).astype("f8") * times[:, None], starts, axis=0)
     n, k = singles.shape
     chosen = np.eye(k)[singles.argmax(1)]
     value = singles.max(1)
-    full, reached = _expect(likelihood, starts, of, np.full((n, k), 1 / k, "f4"), steps)
+    full, reached = _expect(likelihood, times, starts, of, np.full((n, k), 1 / k, "f4"), steps)
     open_ = np.flatnonzero(reached - penalty * np.log(sizes + 1) > value)  # no other set can win elsewhere
     order = np.argsort(-full, axis=1, kind="stable")
     for size in range(2, k + 1):
@@ -137,9 +149,9 @@ def mixtures(units: list[np.ndarray], penalty: float = 3.0, steps: int = 6) -> n
         part = np.zeros((n, k), "f4")
         np.put_along_axis(part, order[:, :size], np.take_along_axis(full, order[:, :size], 1) + np.float32(1e-3), 1)
         part = (part / part.sum(1, keepdims=True))[open_]
-        of_part = np.repeat(np.arange(len(open_)), sizes[open_])
-        starts_part = np.r_[0, np.cumsum(sizes[open_])[:-1]]
-        shares, reached = _expect(likelihood[inside], starts_part, of_part, part, 2 * steps)
+        of_part = np.repeat(np.arange(len(open_)), rows[open_])
+        starts_part = np.r_[0, np.cumsum(rows[open_])[:-1]]
+        shares, reached = _expect(likelihood[inside], times[inside], starts_part, of_part, part, 2 * steps)
         reached = reached - penalty * (size - 1) * np.log(sizes[open_] + 1)
         better = reached > value[open_]
         chosen[open_[better]], value[open_[better]] = shares[better], reached[better]
@@ -163,7 +175,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         languages, logs = shared.value.languages, shared.value.logs
         for batch in batches:
             result = [(UNKNOWN, 0.0, [], [])] * batch.num_rows
-            held: list[np.ndarray] = []
+            held: list[tuple[np.ndarray, np.ndarray]] = []
             rows: list[int] = []
 
             def close() -> None:
@@ -175,9 +187,9 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
             waiting = 0
             for row, text in enumerate(batch.column("text").to_pylist()):
-                units = _units(text, logs) if text and languages else ()
+                units, times = _units(text, logs) if text and languages else ((), ())
                 if len(units):
-                    held.append(units)
+                    held.append((units, times))
                     rows.append(row)
                     waiting += len(units)
                 if waiting > MAX_UNITS:

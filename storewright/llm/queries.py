@@ -33,9 +33,9 @@ def ready(spark: SparkSession) -> None:
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(storewright.__file__).parents[1]))
 
 
-def _fold(parts: int) -> Column:
-    """The part of the documents that a row is in, by its id."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document teaches a model nothing: one of ``parts`` by the hash of its id, and those without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(True))
 
 
 def tokenizer_file() -> str:
@@ -52,9 +52,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The languages of every document, learnt from three quarters of them."""
     ready(spark)
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
-    model = language.fit(docs.filter(_fold(4) != 2))
+    model = language.fit(docs.filter(~_held_out(4, 2)))
     found = language.predict(docs, model)
-    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "langs", "shares")
+    return found.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score", "langs", "shares")
 
 
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +110,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """A lexicon learnt from two thirds of the labelled documents."""
-    return toxicity.fit(docs.filter(_fold(3) != 1), labels)
+    return toxicity.fit(docs.filter(~_held_out(3, 1)), labels)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +119,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     scores = toxicity.score(docs, toxicity_model(docs, table(spark, folder, "labels")))
     return scores.select(
-        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "n_terms"
+        "doc_id", _held_out(3, 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "n_terms"
     )
 
 
