@@ -71,6 +71,15 @@ def test_nearest_vectors_are_found_when_lists_are_left_out(spark):
     assert len(found) == 400 and hits / 2000 > 0.95
 
 
+def test_lone_vectors_get_neighbours(spark):
+    """Made-up vectors: a large group, and a few far from it and each other, which have lists of their own."""
+    rng = np.random.default_rng(3)
+    x = np.r_[np.eye(16)[1:7] * -1, np.eye(16)[0] + 0.05 * rng.standard_normal((1200, 16))]
+    table = spark.createDataFrame([(i, v.astype("f4").tolist(), 0, "s", "t") for i, v in enumerate(x)], VECTORS)
+    found = nearest.nearest(table, F.col("vec_id") < 10).groupBy("query_id").count().collect()
+    assert {tuple(r) for r in found} == {(i, 5) for i in range(10)}
+
+
 def test_linked_vectors_match_brute_force(spark):
     rows = made_up_vectors(900)
     found = embedding_dedup.link_embeddings(spark.createDataFrame(rows, VECTORS), leaf_size=40).toPandas().set_index("vec_id")
@@ -132,6 +141,16 @@ def test_archives_round_trip(spark, scratch_dir):
     assert warc.read_archives(warc.write_archives(pages.limit(0), scratch_dir), scratch_dir).count() == 0
 
 
+def test_archives_are_read_in_tasks_of_bounded_size(spark, scratch_dir):
+    """Made-up pages of random text, which hardly shrinks when compressed."""
+    pages = spark.range(400).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.concat_ws("", *[F.sha2(F.concat("id", F.lit(f".{i}")), 256) for i in range(64)]).alias("html"))
+    index = warc.write_archives(pages, scratch_dir)
+    size = index.agg(F.sum("size")).first()[0]
+    chunks = warc.read_archives(index, scratch_dir, part_bytes=100_000)
+    assert chunks.rdd.getNumPartitions() == 1 + size // 100_000 > 5
+    assert chunks.filter("is_last").count() == 400
+
+
 def test_archives_keep_every_payload(spark, scratch_dir):
     """Made-up pages: one id with a repeated and a new payload, and pages without an id."""
     a, b, c = "a" * 200, "b" * 200, "c" * 200
