@@ -10,6 +10,7 @@ parameters with the values of the daily run this export was cut for.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 from storewright.functions.files import archive_parts, batch_date_of
 from storewright.functions.times import parse_instant, parse_instant_date
 from storewright.operators.history import current, valid_at
-from storewright.plans import control, gold, ingest, insights, reports, warehouse
+from storewright.plans import buyers, control, gold, ingest, insights, payloads, reports, warehouse
 from storewright.plans.silver import Silver, bronze_for, history, history_source, lookup
 from storewright.session import new_work_dir, use_utc
 from storewright.sinks.landing import land_json, read_landed_json, read_snapshots
 from storewright.sinks.store import TableStore
+from storewright.sources import catalogue
 from storewright.sources.database import ExportedTables
 from storewright.sources.landed import (
     bronze_extract,
@@ -186,6 +188,13 @@ def top_products_by_category(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_products_by_category(_sale_lines(_silver(spark, root), current_only=True))
 
 
+def rolling_category_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's distinct buyers over the last day, week and four weeks, from stored daily buyers."""
+    store = _fresh_store(spark, "buyers")
+    store.replace("daily_buyers", buyers.daily_buyers(_sale_lines(_silver(spark, root), current_only=True)))
+    return buyers.rolling_buyers(store.read("daily_buyers", buyers.DAILY_BUYERS))
+
+
 def approx_daily_unique_customers(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_daily_unique_customers(_sale_lines(_silver(spark, root)))
 
@@ -297,6 +306,12 @@ def review_feed_failures(spark: SparkSession, root: str) -> DataFrame:
     return reports.review_feed_failures(read_review_feed(spark, root))
 
 
+def review_payload_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Fields that appear, vanish or change type in what the review services of both shops send."""
+    use_utc(spark)
+    return payloads.payload_changes({name: read_review_feed(spark, root, name) for name in ("review_feed", "outlet_review_feed")})
+
+
 # ---------------------------------------------------------------- load control
 
 def load_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -361,6 +376,24 @@ def refresh_bronze(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def name_bronze_tables(spark: SparkSession, root: str, database: str) -> None:
+    """Define the eight bronze tables of an export in ``database``; only the review table replaces an earlier definition."""
+    use_utc(spark)
+    catalogue.create_database(spark, database, new_work_dir(spark, database))
+    for t in EXTRACT_SCHEMAS:
+        catalogue.define_extract(spark, database, t, f"{root.rstrip('/')}/shop_{t}.parquet", "parquet")
+    reviews = new_work_dir(spark, "bronze-reviews")
+    decode_payloads(read_review_feed(spark, root)).drop("snapshot_date").write.parquet(reviews)
+    catalogue.define_reviews(spark, database, reviews)
+
+
+def profile_bronze_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Name the bronze tables of an export in a database of its own, and profile their columns by name."""
+    database = f"bronze_{zlib.crc32(root.encode()):08x}"
+    name_bronze_tables(spark, root, database)
+    return catalogue.profile(spark, database)
+
+
 # ---------------------------------------------------------------- warehouse
 
 def _bronze(spark: SparkSession, root: str) -> dict[str, DataFrame]:
