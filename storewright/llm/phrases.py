@@ -25,7 +25,7 @@ from storewright.session import new_work_dir
 #: What parts a text into pieces; no phrase crosses it.
 BREAKS = re.compile(rb"[.,;:!?\x0a-\x0d]")
 #: Shards of the texts, and bytes of a word's id in a phrase.
-SHARDS, ID = 4, 8
+SHARDS, ID = 2, 8
 #: Slots that note since when a phrase is frequent.  Where two share a slot, more is counted, but no count is wrong.
 SLOTS = 1 << 24
 NEVER = 255
@@ -101,17 +101,8 @@ def _following(hashes: np.ndarray, words: np.ndarray, size: int) -> np.ndarray:
     return _mixed(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[size:])
 
 
-def slots_of(phrases: pa.Array, lang: str, slots: int) -> np.ndarray:
-    """The slots of phrases given as joined word ids, all of the same number of words."""
-    words = np.frombuffer(b"".join(phrases.to_pylist()), "u8").reshape(len(phrases), -1)
-    found = _mixed(words[:, 0] ^ _lang_key(lang))
-    for size in range(1, words.shape[1]):
-        found = _mixed(found * np.uint64(0x9E3779B97F4A7C15) + words[:, size])
-    return (found % np.uint64(slots)).astype("i8")
-
-
-def count_phrases(words: np.ndarray, lang: str, since: np.ndarray, step: int, longest: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Phrases of ``words`` that are to be counted in scan ``step``, as joined word ids, with their counts.
+def count_phrases(words: np.ndarray, lang: str, since: np.ndarray, step: int, longest: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Phrases of ``words`` that are to be counted in scan ``step``, as joined word ids, with their slots and counts.
 
     ``since`` has for each slot the scan from which longer phrases may use it.
     """
@@ -123,7 +114,8 @@ def count_phrases(words: np.ndarray, lang: str, since: np.ndarray, step: int, lo
             _, first, count = np.unique(hashes[at], return_index=True, return_counts=True)
             found = np.lib.stride_tricks.sliding_window_view(words, size)[at[first]].tobytes()
             ends = np.arange(len(first) + 1, dtype="i4") * (ID * size)
-            yield pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(found)]), count
+            phrases = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(found)])
+            yield phrases, (hashes[at[first]] % np.uint64(len(since))).astype("i4"), count
         frequent = np.maximum(start, since[hashes % np.uint64(len(since))])
         start = np.maximum(frequent[:-1], frequent[1:])
         if not len(start) or start.min() == NEVER:
@@ -132,7 +124,7 @@ def count_phrases(words: np.ndarray, lang: str, since: np.ndarray, step: int, lo
 
 
 def _scan(texts: DataFrame, since: np.ndarray, step: int, longest: int) -> DataFrame:
-    """Counts of one scan, written: ``lang``, ``phrase``, ``n``."""
+    """Counts of one scan, written: ``lang``, ``phrase``, ``slot``, ``n``."""
     # Most slots are unused, so this is small; each scan has its own, which goes with it.
     shared = texts.sparkSession.sparkContext.broadcast(zstandard.compress(since.tobytes(), 1))
     together = WORDS * ID
@@ -143,8 +135,8 @@ def _scan(texts: DataFrame, since: np.ndarray, step: int, longest: int) -> DataF
 
         def counted() -> Iterator[pa.RecordBatch]:
             for lang, texts in held.items():
-                for phrases, n in count_phrases(np.frombuffer(bytes(ID).join(texts), "u8"), lang, since, step, longest):
-                    yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), phrases, pa.array(n, pa.int64())], names=["lang", "phrase", "n"])
+                for phrases, slots, n in count_phrases(np.frombuffer(bytes(ID).join(texts), "u8"), lang, since, step, longest):
+                    yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), phrases, pa.array(slots), pa.array(n, pa.int64())], names=["lang", "phrase", "slot", "n"])
 
         for batch in batches:
             for lang, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -155,24 +147,16 @@ def _scan(texts: DataFrame, since: np.ndarray, step: int, longest: int) -> DataF
                 held, size = {}, 0
         yield from counted()
 
-    counts = texts.select("lang", "words").mapInArrow(run, "lang string, phrase binary, n long")
-    found = stored(counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "phrase-counts")
+    counts = texts.select("lang", "words").mapInArrow(run, "lang string, phrase binary, slot int, n long")
+    found = stored(counts.groupBy("lang", "phrase", "slot").agg(F.sum("n").alias("n")), "phrase-counts")
     shared.destroy()
     return found
 
 
-def _frequent_slots(counts: DataFrame, least: int, slots: int) -> np.ndarray:
-    """Which of ``slots`` hold phrases with at least ``least`` occurrences so far."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = pa.table(batch).append_column("size", pa.compute.binary_length(batch.column("phrase")))
-            for group in table.group_by(["lang", "size"]).aggregate([("phrase", "list")]).to_pylist():
-                found = np.unique(slots_of(pa.array(group["phrase_list"], pa.binary()), group["lang"], slots))
-                yield pa.RecordBatch.from_arrays([pa.array(found)], names=["slot"])
-
-    counts = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    return counts.select("lang", "phrase").mapInArrow(run, "slot long").distinct().toArrow()["slot"].to_numpy()
+def _frequent_slots(counts: DataFrame, least: int) -> np.ndarray:
+    """The slots of phrases with at least ``least`` occurrences so far, found in one shuffle."""
+    counts = counts.repartition("slot").groupBy("slot", "lang", "phrase").agg(F.sum("n").alias("n"))
+    return counts.filter(F.col("n") >= least).select("slot").distinct().toArrow()["slot"].to_numpy()
 
 
 def _count_all(spark, folder: str, least: int, longest: int) -> DataFrame:
@@ -187,7 +171,7 @@ def _count_all(spark, folder: str, least: int, longest: int) -> DataFrame:
         counts = recent[0]
         for scan in recent[1:]:
             counts = counts.union(scan)
-        frequent = _frequent_slots(counts.filter(F.length("phrase") < ID * longest), least, SLOTS)
+        frequent = _frequent_slots(counts.filter(F.length("phrase") < ID * longest), least)
         new = frequent[since[frequent] == NEVER]
         step += 1
         if len(new):
