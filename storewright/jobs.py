@@ -551,9 +551,7 @@ def daily_run(
     at = _instant(run_at)
     retail = _ingest_database(spark, root, "retail", paths, at)
     supply = _ingest_database(spark, root, "supply", paths, at)
-    _, reviews = ingest.retry_step(
-        lambda: ingest.ingest_reviews(spark, read_review_feed(spark, root), paths, dt.date.fromisoformat(day), at)
-    )
+    _, reviews = ingest.ingest_reviews(spark, read_review_feed(spark, root), paths, dt.date.fromisoformat(day), at)
     store = TableStore(spark, f"{work.rstrip('/')}/warehouse")
     bronze = _with_landed(spark, root, paths.landing)
     ingest.retry_step(lambda: warehouse.refresh_silver(store, bronze))
@@ -570,14 +568,13 @@ def daily_run_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_run_log(spark: SparkSession, root: str, day: str = REVIEW_DAY) -> DataFrame:
-    """Events that one run of each ingest job logs, per job and table."""
-    use_utc(spark)
-    work = new_work_dir(spark, "run-log")
-    paths = {job: ingest.LandingPaths.under(f"{work}/{job}") for job in ("retailer", "supplier", "reviews")}
-    _ingest_database(spark, root, "retail", paths["retailer"], log_extracts=True)
-    _ingest_database(spark, root, "supply", paths["supplier"])
-    ingest.ingest_reviews(spark, read_review_feed(spark, root), paths["reviews"], dt.date.fromisoformat(day), _instant(RUN_AT))
-    return ingest.run_log_report(spark, {job: p.run_log for job, p in paths.items()})
+    """Events that one run of each ingest job appends to their common log, per job and table."""
+    use_utc(spark)
+    paths = ingest.LandingPaths.under(new_work_dir(spark, "run-log"))
+    _ingest_database(spark, root, "retail", paths, log_extracts=True, job="retailer")
+    _ingest_database(spark, root, "supply", paths, job="supplier")
+    ingest.ingest_reviews(spark, read_review_feed(spark, root), paths, dt.date.fromisoformat(day), _instant(RUN_AT))
+    return ingest.run_log_report(spark, paths.run_log)
 
 
 def continued_daily_runs(spark: SparkSession, root: str, runs: tuple[str, ...] = CONTINUED_RUNS) -> DataFrame:

@@ -26,7 +26,9 @@ def test_untidy_config(spark, scratch_dir):
 
 
 def test_run_log_counts_events(spark):
-    rows = {(r["job"], r["tablename"]): (r["success_events"], r["error_events"]) for r in jobs.load_run_log(spark, oracle.export_dir("sf0.001")).collect()}
+    found = jobs.load_run_log(spark, oracle.export_dir("sf0.001")).collect()
+    rows = {(r["job"], r["tablename"]): (r["success_events"], r["error_events"]) for r in found}
+    assert len(rows) == len(found) and all(r["last_message"] == "audit updated" for r in found if r["success_events"])
     assert rows["retailer", "orders"] == (3, 0) and rows["supplier", "suppliers"] == (2, 0)
     assert rows["retailer", None] == rows["supplier", None] == (0, 0) and rows["retailer", "coupons"] == (0, 1)
 
