@@ -21,6 +21,7 @@ from storewright.operators.history import current, valid_at
 from storewright.plans import buyers, control, gold, ingest, insights, payloads, reports, warehouse
 from storewright.plans.silver import Silver, bronze_for, history, history_source, lookup
 from storewright.session import new_work_dir, use_utc
+from storewright.sinks.clustered import write_clustered
 from storewright.sinks.landing import land_json, read_landed_json, read_snapshots
 from storewright.sinks.store import TableStore
 from storewright.sources import catalogue
@@ -423,6 +424,16 @@ def order_items_daily_merge(spark: SparkSession, root: str, day: str = MERGE_DAY
     return warehouse.touched_versions(store, "order_items", result).select(*cols)
 
 
+def compact_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Store all versions of order lines clustered by order and product; the range of both in each file."""
+    use_utc(spark)
+    store = _fresh_store(spark, "compact")
+    bronze = read_extract(spark, root, "order_items")
+    warehouse.apply_pending(store, "order_items", bronze)
+    versions = warehouse.read_history(store, "order_items", history_source(bronze, "order_items").schema)
+    return write_clustered(store, "order_items_clustered", versions, "order_id", "product_id")
+
+
 def refresh_silver(spark: SparkSession, root: str) -> DataFrame:
     """Build the eight silver tables in a fresh store; rows, active and quarantined rows per table."""
     use_utc(spark)

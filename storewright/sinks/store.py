@@ -92,6 +92,10 @@ class TableStore:
         attempt = uuid.uuid4().hex
         return attempt, _join(self.root, table, "data", f"attempt={attempt}")
 
+    def new_folder(self, table: str) -> str:
+        """A fresh data folder of ``table``, for files that another table's commit makes known."""
+        return self._new_attempt(table)[1]
+
     def _commit(self, table: str, attempt: str, data: str, applied, restarts: bool = False) -> Commit:
         last = self.last_commit(table)
         seq = 0 if last is None else last.seq + 1
