@@ -3,7 +3,9 @@
 Dynamic itemset counting: the texts are dealt into shards that are scanned in a
 cycle, and phrases of all lengths are counted in the same scans.  A longer
 phrase is counted from the scan after both phrases within it that are one word
-shorter have become frequent, until it has seen each shard once.
+shorter have become frequent, until it has seen each shard once.  The scans
+count in slots that phrases share by their hashes, so rare phrases are never
+shuffled; a last scan counts exactly the phrases whose slots became frequent.
 """
 
 from __future__ import annotations
@@ -26,8 +28,10 @@ from storewright.session import new_work_dir
 BREAKS = re.compile(rb"[.,;:!?\x0a-\x0d]")
 #: Shards of the texts, and bytes of a word's id in a phrase.
 SHARDS, ID = 2, 8
-#: Slots that note since when a phrase is frequent.  Where two share a slot, more is counted, but no count is wrong.
+#: Slots that count phrases.  Where phrases share one, more of them reach the exact count, but none is lost or miscounted.
 SLOTS = 1 << 24
+#: Slots that are sent together, and tasks that add them up.
+PART, ADDERS = 1 << 14, 16
 NEVER = 255
 #: Words that are counted together, bytes of a text that are read at once, and words that a task remembers.
 WORDS, PART_BYTES, KNOWN = 1 << 20, 1 << 22, 1 << 20
@@ -101,85 +105,110 @@ def _following(hashes: np.ndarray, words: np.ndarray, size: int) -> np.ndarray:
     return _mixed(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[size:])
 
 
-def count_phrases(words: np.ndarray, lang: str, since: np.ndarray, step: int, longest: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Phrases of ``words`` that are to be counted in scan ``step``, as joined word ids, with their slots and counts.
+def phrases_by_size(words: np.ndarray, lang: str, since: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each size the phrases of ``words``: their hashes, their slots, and the scan from which each is counted.
 
     ``since`` has for each slot the scan from which longer phrases may use it.
+    Phrases of the longest size have the upper half of the slots to themselves.
     """
-    words = np.append(words, np.uint64(0))
-    hashes, start = _mixed(words ^ _lang_key(lang)), np.where(words > 0, 0, NEVER)
+    words, half = np.append(words, np.uint64(0)), len(since) // 2
+    hashes, start = _mixed(words ^ _lang_key(lang)), np.where(words > 0, 0, NEVER).astype("u1")
     for size in range(1, longest + 1):
-        at = np.flatnonzero((start <= step) & (step < start + SHARDS))
-        if len(at):
-            _, first, count = np.unique(hashes[at], return_index=True, return_counts=True)
-            found = np.lib.stride_tricks.sliding_window_view(words, size)[at[first]].tobytes()
-            ends = np.arange(len(first) + 1, dtype="i4") * (ID * size)
-            phrases = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(found)])
-            yield phrases, (hashes[at[first]] % np.uint64(len(since))).astype("i4"), count
-        frequent = np.maximum(start, since[hashes % np.uint64(len(since))])
+        slots = (hashes % np.uint64(half)).astype("i4") + (half if size == longest else 0)
+        yield size, hashes, slots, start
+        frequent = np.maximum(start, since[slots])
         start = np.maximum(frequent[:-1], frequent[1:])
         if not len(start) or start.min() == NEVER:
             return
         hashes = _following(hashes, words, size)
 
 
-def _scan(texts: DataFrame, since: np.ndarray, step: int, longest: int) -> DataFrame:
-    """Counts of one scan, written: ``lang``, ``phrase``, ``slot``, ``n``."""
-    # Most slots are unused, so this is small; each scan has its own, which goes with it.
-    shared = texts.sparkSession.sparkContext.broadcast(zstandard.compress(since.tobytes(), 1))
-    together = WORDS * ID
+def _texts(batches: Iterator[pa.RecordBatch], together: int) -> Iterator[tuple[str, np.ndarray]]:
+    """The words of many texts of a language at a time, with 0 between texts."""
+    held: dict[str, list[bytes]] = {}
+    size = 0
+    for batch in batches:
+        for lang, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            held.setdefault(lang, []).append(words)
+            size += len(words)
+        if size > together:
+            yield from ((lang, np.frombuffer(bytes(ID).join(texts), "u8")) for lang, texts in held.items())
+            held, size = {}, 0
+    yield from ((lang, np.frombuffer(bytes(ID).join(texts), "u8")) for lang, texts in held.items())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[bytes]] = {}
-        size, since = 0, np.frombuffer(zstandard.decompress(shared.value), "u1")
 
-        def counted() -> Iterator[pa.RecordBatch]:
-            for lang, texts in held.items():
-                for phrases, slots, n in count_phrases(np.frombuffer(bytes(ID).join(texts), "u8"), lang, since, step, longest):
-                    yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), phrases, pa.array(slots), pa.array(n, pa.int64())], names=["lang", "phrase", "slot", "n"])
+def _scan(texts: DataFrame, before: DataFrame | None, since: np.ndarray, step: int, least: int, longest: int) -> DataFrame:
+    """Occurrences in each slot after one more scan, written by parts of the slots; ``before`` has those of earlier scans.
 
+    Counts stop at ``least``.  ``frequent`` has the slots of a part that have reached it.
+    """
+    # Most slots are unused, so this is small; each scan has its own, which goes with it.
+    shared = texts.sparkSession.sparkContext.broadcast(zstandard.compress(since.tobytes(), 1))
+    together, slots = WORDS * ID, len(since)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since, total = np.frombuffer(zstandard.decompress(shared.value), "u1"), np.zeros(slots, "u4")
+        for lang, words in _texts(batches, together):
+            for _, _, at, start in phrases_by_size(words, lang, since, longest):
+                np.add.at(total, at[(start <= step) & (step < start.astype("i4") + SHARDS)], np.uint32(1))
+        for part in range(0, slots, PART):
+            counts = np.minimum(total[part : part + PART], least)
+            if counts.any():
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [zstandard.compress(counts.astype("u4").tobytes(), 1)]})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for lang, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                held.setdefault(lang, []).append(words)
-                size += len(words)
-            if size > together:
-                yield from counted()
-                held, size = {}, 0
-        yield from counted()
-
-    counts = texts.select("lang", "words").mapInArrow(run, "lang string, phrase binary, slot int, n long")
-    found = stored(counts.groupBy("lang", "phrase", "slot").agg(F.sum("n").alias("n")), "phrase-counts")
+            for part, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                counts = np.frombuffer(zstandard.decompress(packed), "u4")
+                totals[part] = np.minimum(totals[part] + counts, least).astype("u4") if part in totals else counts
+        for part, counts in totals.items():
+            frequent = (np.flatnonzero(counts >= least) + part).astype("i4").tobytes()
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [zstandard.compress(counts.tobytes(), 1)], "frequent": [frequent]})
+
+    counts = texts.select("lang", "words").mapInArrow(count, "part int, counts binary")
+    if before is not None:
+        counts = counts.union(before.select("part", "counts"))
+    found = stored(counts.repartition(ADDERS, "part").mapInArrow(add_up, "part int, counts binary, frequent binary"), "phrase-slots")
     shared.destroy()
     return found
 
 
-def _frequent_slots(counts: DataFrame, least: int) -> np.ndarray:
-    """The slots of phrases with at least ``least`` occurrences so far, found in one shuffle."""
-    counts = counts.repartition("slot").groupBy("slot", "lang", "phrase").agg(F.sum("n").alias("n"))
-    return counts.filter(F.col("n") >= least).select("slot").distinct().toArrow()["slot"].to_numpy()
+def _exact(texts: DataFrame, since: np.ndarray, longest: int) -> DataFrame:
+    """Occurrences of all phrases whose slots are frequent, and of all words together as the empty phrase."""
+    shared = texts.sparkSession.sparkContext.broadcast(zstandard.compress(since.tobytes(), 1))
+    together = WORDS * ID
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = np.frombuffer(zstandard.decompress(shared.value), "u1")
+        for lang, words in _texts(batches, together):
+            yield pa.RecordBatch.from_pydict({"lang": [lang], "phrase": [b""], "n": [np.count_nonzero(words)]})
+            for size, hashes, slots, start in phrases_by_size(words, lang, since, longest):
+                at = np.flatnonzero((start < NEVER) & (since[slots] < NEVER))
+                if len(at):
+                    _, first, count = np.unique(hashes[at], return_index=True, return_counts=True)
+                    found = np.lib.stride_tricks.sliding_window_view(np.append(words, np.uint64(0)), size)[at[first]].tobytes()
+                    ends = np.arange(len(first) + 1, dtype="i4") * (ID * size)
+                    phrases = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(found)])
+                    yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(first)), phrases, pa.array(count, pa.int64())], names=["lang", "phrase", "n"])
+
+    counts = texts.select("lang", "words").mapInArrow(run, "lang string, phrase binary, n long")
+    return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _count_all(spark, folder: str, least: int, longest: int) -> DataFrame:
-    """Occurrences of all words, and of all longer phrases that may have ``least``."""
-    since, step, last = np.full(SLOTS, NEVER, "u1"), 0, 0
-    scans: list[DataFrame] = []
-    schema = "lang string, words binary, shard int"
+    """Occurrences of all phrases that have ``least``, and of all words together as the empty phrase."""
+    since, step, last, counts = np.full(SLOTS, NEVER, "u1"), 0, 0, None
+    texts = spark.read.schema("lang string, words binary, shard int").parquet(folder)
     while step < last + SHARDS:
-        texts = spark.read.schema(schema).parquet(folder).filter(F.col("shard") == step % SHARDS)
-        scans.append(_scan(texts, since, step, longest))
-        recent = scans[-SHARDS:]
-        counts = recent[0]
-        for scan in recent[1:]:
-            counts = counts.union(scan)
-        frequent = _frequent_slots(counts.filter(F.length("phrase") < ID * longest), least)
+        counts = _scan(texts.filter(F.col("shard") == step % SHARDS), counts, since, step, least, longest)
+        frequent = np.frombuffer(b"".join(r.frequent for r in counts.select("frequent").collect()), "i4")
         new = frequent[since[frequent] == NEVER]
         step += 1
-        if len(new):
-            since[new] = last = step
-    counts = scans[0]
-    for scan in scans[1:]:
-        counts = counts.union(scan)
-    return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+        since[new] = step
+        if (new < SLOTS // 2).any():  # there may be longer phrases to count
+            last = step
+    return _exact(texts, since, longest).filter((F.col("n") >= least) | (F.length("phrase") == 0))
 
 
 # ---------------------------------------------------------------- scores
@@ -216,10 +245,9 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     """
     spark = docs.sparkSession
     folder = _in_shards(docs)
-    counts = stored(_count_all(spark, folder, least, longest).filter((F.col("n") >= least) | (F.length("phrase") == ID)), "phrases")
-    totals = counts.filter(F.length("phrase") == ID).groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent = counts.filter(F.col("n") >= least).withColumn("words", (F.length("phrase") / ID).cast("int"))
-    frequent = stored(frequent, "frequent-phrases")
+    counts = stored(_count_all(spark, folder, least, longest), "phrases")
+    totals = counts.filter(F.length("phrase") == 0).select("lang", F.col("n").alias("total"))
+    frequent = counts.filter(F.length("phrase") > 0).withColumn("words", (F.length("phrase") / ID).cast("int"))
     candidates = frequent.filter("words > 1").withColumnRenamed("n", "a")
 
     inner = candidates.filter("words > 2").select("*", F.explode(F.sequence(F.lit(2), F.col("words") - 1)).alias("size"))
