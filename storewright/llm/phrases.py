@@ -5,7 +5,8 @@ cycle, and phrases of all lengths are counted in the same scans.  A longer
 phrase is counted from the scan after both phrases within it that are one word
 shorter have become frequent, until it has seen each shard once.  The scans
 count in slots that phrases share by their hashes, so rare phrases are never
-shuffled; a last scan counts exactly the phrases whose slots became frequent.
+shuffled.  Phrases whose slots became frequent are counted in other slots once
+more, and a last scan counts exactly those that are frequent there too.
 """
 
 from __future__ import annotations
@@ -123,6 +124,11 @@ def phrases_by_size(words: np.ndarray, lang: str, since: np.ndarray, longest: in
         hashes = _following(hashes, words, size)
 
 
+def _second_slots(hashes: np.ndarray, slots: int) -> np.ndarray:
+    """Slots that phrases sharing one by :func:`phrases_by_size` don't share again."""
+    return ((hashes >> np.uint64(32)) % np.uint64(slots)).astype("i4")
+
+
 def _texts(batches: Iterator[pa.RecordBatch], together: int) -> Iterator[tuple[str, np.ndarray]]:
     """The words of many texts of a language at a time, with 0 between texts."""
     held: dict[str, list[bytes]] = {}
@@ -137,10 +143,10 @@ def _texts(batches: Iterator[pa.RecordBatch], together: int) -> Iterator[tuple[s
     yield from ((lang, np.frombuffer(bytes(ID).join(texts), "u8")) for lang, texts in held.items())
 
 
-def _scan(texts: DataFrame, before: DataFrame | None, since: np.ndarray, step: int, least: int, longest: int) -> DataFrame:
+def _scan(texts: DataFrame, before: DataFrame | None, since: np.ndarray, step: int | None, least: int, longest: int) -> DataFrame:
     """Occurrences in each slot after one more scan, written by parts of the slots; ``before`` has those of earlier scans.
 
-    Counts stop at ``least``.  ``frequent`` has the slots of a part that have reached it.
+    Without ``step``, phrases whose slots are frequent are counted in their second slots.  Counts stop at ``least``.  ``frequent`` has the slots of a part that have reached it.
     """
     # Most slots are unused, so this is small; each scan has its own, which goes with it.
     shared = texts.sparkSession.sparkContext.broadcast(zstandard.compress(since.tobytes(), 1))
@@ -149,8 +155,12 @@ def _scan(texts: DataFrame, before: DataFrame | None, since: np.ndarray, step: i
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         since, total = np.frombuffer(zstandard.decompress(shared.value), "u1"), np.zeros(slots, "u4")
         for lang, words in _texts(batches, together):
-            for _, _, at, start in phrases_by_size(words, lang, since, longest):
-                np.add.at(total, at[(start <= step) & (step < start.astype("i4") + SHARDS)], np.uint32(1))
+            for _, hashes, at, start in phrases_by_size(words, lang, since, longest):
+                if step is None:
+                    at = _second_slots(hashes[np.maximum(start, since[at]) < NEVER], slots)
+                else:
+                    at = at[(start <= step) & (step < start.astype("i4") + SHARDS)]
+                np.add.at(total, at, np.uint32(1))
         for part in range(0, slots, PART):
             counts = np.minimum(total[part : part + PART], least)
             if counts.any():
@@ -174,17 +184,22 @@ def _scan(texts: DataFrame, before: DataFrame | None, since: np.ndarray, step: i
     return found
 
 
-def _exact(texts: DataFrame, since: np.ndarray, longest: int) -> DataFrame:
-    """Occurrences of all phrases whose slots are frequent, and of all words together as the empty phrase."""
-    shared = texts.sparkSession.sparkContext.broadcast(zstandard.compress(since.tobytes(), 1))
+def _frequent(counts: DataFrame) -> np.ndarray:
+    return np.frombuffer(b"".join(r.frequent for r in counts.select("frequent").collect()), "i4")
+
+
+def _exact(texts: DataFrame, since: np.ndarray, second: np.ndarray, longest: int) -> DataFrame:
+    """Occurrences of all phrases both of whose slots are frequent, and of all words together as the empty phrase."""
+    shared = texts.sparkSession.sparkContext.broadcast([zstandard.compress(a.tobytes(), 1) for a in (since, second)])
     together = WORDS * ID
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        since = np.frombuffer(zstandard.decompress(shared.value), "u1")
+        since, second = (np.frombuffer(zstandard.decompress(a), "u1") for a in shared.value)
         for lang, words in _texts(batches, together):
             yield pa.RecordBatch.from_pydict({"lang": [lang], "phrase": [b""], "n": [np.count_nonzero(words)]})
             for size, hashes, slots, start in phrases_by_size(words, lang, since, longest):
-                at = np.flatnonzero((start < NEVER) & (since[slots] < NEVER))
+                at = np.flatnonzero(np.maximum(start, since[slots]) < NEVER)
+                at = at[second[_second_slots(hashes[at], len(second))] > 0]
                 if len(at):
                     _, first, count = np.unique(hashes[at], return_index=True, return_counts=True)
                     found = np.lib.stride_tricks.sliding_window_view(np.append(words, np.uint64(0)), size)[at[first]].tobytes()
@@ -202,13 +217,15 @@ def _count_all(spark, folder: str, least: int, longest: int) -> DataFrame:
     texts = spark.read.schema("lang string, words binary, shard int").parquet(folder)
     while step < last + SHARDS:
         counts = _scan(texts.filter(F.col("shard") == step % SHARDS), counts, since, step, least, longest)
-        frequent = np.frombuffer(b"".join(r.frequent for r in counts.select("frequent").collect()), "i4")
+        frequent = _frequent(counts)
         new = frequent[since[frequent] == NEVER]
         step += 1
         since[new] = step
         if (new < SLOTS // 2).any():  # there may be longer phrases to count
             last = step
-    return _exact(texts, since, longest).filter((F.col("n") >= least) | (F.length("phrase") == 0))
+    second = np.zeros(SLOTS, "u1")
+    second[_frequent(_scan(texts, None, since, None, least, longest))] = 1
+    return _exact(texts, since, second, longest).filter((F.col("n") >= least) | (F.length("phrase") == 0))
 
 
 # ---------------------------------------------------------------- scores
