@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storewright.functions.files import archive_parts, batch_date_of
 from storewright.functions.times import parse_instant, parse_instant_date
 from storewright.operators.history import current, valid_at
-from storewright.plans import buyers, control, gold, ingest, insights, payloads, reports, warehouse
+from storewright.plans import buyers, control, gold, identities, ingest, insights, payloads, reports, warehouse
 from storewright.plans.silver import Silver, bronze_for, history, history_source, lookup
 from storewright.session import new_work_dir, use_utc
 from storewright.sinks.clustered import write_clustered
@@ -649,6 +649,12 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return insights.products_bought_together(_silver(spark, root).order_items)
 
 
+def customer_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Customer accounts that belong to the same person by the e-mail addresses in all landed batches."""
+    use_utc(spark)
+    return identities.same_person(read_extract(spark, root, "customers"))
+
+
 def supplier_margins(spark: SparkSession, root: str) -> DataFrame:
     s = _silver(spark, root)
     return insights.supplier_margins(s.order_items, s.orders, s.product_suppliers)

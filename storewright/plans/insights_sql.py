@@ -38,3 +38,18 @@ LEFT JOIN (
 ) x ON x.supplier_id = p.supplier_id AND x.product_id = p.product_id
 GROUP BY 1, 2""", """sales AS (SELECT i.*, CAST(o.order_date + 1 AS TIMESTAMP) AS day_end
   FROM silver_order_items i JOIN silver_orders o USING (order_id) WHERE i.is_active AND o.is_active)""")
+
+CUSTOMER_IDENTITIES_SQL = r"""
+WITH RECURSIVE mails AS (
+    SELECT DISTINCT customer_id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email
+    FROM shop_customers WHERE customer_id IS NOT NULL
+), pairs AS (
+    SELECT DISTINCT a.customer_id AS a, b.customer_id AS b
+    FROM mails a JOIN mails b ON a.email = b.email AND a.email <> ''
+), reached AS (
+    SELECT DISTINCT customer_id, customer_id AS other FROM mails
+    UNION
+    SELECT r.customer_id, p.b FROM reached r JOIN pairs p ON r.other = p.a
+)
+SELECT customer_id, min(other) AS person_id, count(*) AS accounts FROM reached GROUP BY customer_id
+"""
