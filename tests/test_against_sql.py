@@ -71,6 +71,7 @@ CASES = {
     "ingest_supplier_tables": (jobs.ingest_supplier_tables, ingest_sql.INGEST_SUPPLIER_TABLES_SQL),
     "ingest_review_feed": (jobs.ingest_review_feed, ingest_sql.INGEST_REVIEW_FEED_SQL),
     "daily_run": (jobs.daily_run_audit, ingest_sql.DAILY_RUN_SQL),
+    "customer_identities": (jobs.customer_identities, insights_sql.CUSTOMER_IDENTITIES_SQL),
     "customer_retention": (jobs.customer_retention, insights_sql.CUSTOMER_RETENTION_SQL),
     "products_bought_together": (jobs.products_bought_together, insights_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "supplier_margins": (jobs.supplier_margins, insights_sql.SUPPLIER_MARGINS_SQL),
