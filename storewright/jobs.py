@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storewright.functions.files import archive_parts, batch_date_of
 from storewright.functions.times import parse_instant, parse_instant_date
 from storewright.operators.history import current, valid_at
-from storewright.plans import buyers, control, gold, identities, ingest, insights, payloads, reports, warehouse
+from storewright.plans import buyers, control, forecast, gold, identities, ingest, insights, payloads, reports, warehouse
 from storewright.plans.silver import Silver, bronze_for, history, history_source, lookup
 from storewright.session import new_work_dir, use_utc
 from storewright.sinks.clustered import write_clustered
@@ -46,6 +46,8 @@ MERGE_DAY = "2025-06-30"
 REVIEW_DAY = "2025-06-30"
 EXTRACT_SINCE = "2025-06-01 00:00:00"
 CONTINUED_RUNS = ("2025-06-28 05:00:00", "2025-06-29 05:00:00", "2025-06-29 17:00:00", "2025-07-02 05:00:00")
+LEARNT_UNTIL = "2025-06-16"
+FORECAST_DAYS = 14
 LATE_BATCHES = ("2025-05-10", "2025-05-11", "2025-05-12")
 
 HISTORY_TABLES = ("customers", "orders", "order_items", "product_suppliers", "customer_reviews")
@@ -660,6 +662,21 @@ def supplier_margins(spark: SparkSession, root: str) -> DataFrame:
     return insights.supplier_margins(s.order_items, s.orders, s.product_suppliers)
 
 
+def forecast_product_sales(
+    spark: SparkSession, root: str, until: str = LEARNT_UNTIL, days: int = FORECAST_DAYS, work: str | None = None
+) -> DataFrame:
+    """Each product's units for the ``days`` after ``until``, beside those sold; a model that ``work`` already has is used again."""
+    s = _silver(spark, root)
+    store = TableStore(spark, work or new_work_dir(spark, "forecast"))
+    last = dt.date.fromisoformat(until)
+    store.replace("daily_units", forecast.daily_units(s.order_items, s.orders))
+    units = store.read("daily_units")
+    if not forecast.is_trained(store, last):
+        forecast.train(store, units, last)
+    ahead = forecast.forecast(store, lookup(spark, root, "products"), last + dt.timedelta(1), last + dt.timedelta(days))
+    return forecast.with_sold(ahead, units)
+
+
 # ---------------------------------------------------------------- review model
 
 def review_rating_model(spark: SparkSession, root: str) -> DataFrame:
