@@ -29,7 +29,8 @@ def build_session(master: str | None = None, app_name: str = "storewright", conf
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**REQUIRED_CONF, **(conf or {})}.items():
+    # Jobs that run at the same time share the executors evenly.
+    for k, v in {"spark.scheduler.mode": "FAIR", **REQUIRED_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
     return use_utc(builder.getOrCreate())
 
