@@ -22,11 +22,12 @@ from storewright.plans import buyers, control, forecast, gold, identities, inges
 from storewright.plans.silver import Silver, bronze_for, history, history_source, lookup
 from storewright.session import new_work_dir, use_utc
 from storewright.sinks.clustered import write_clustered
-from storewright.sinks.landing import land_json, read_landed_json, read_snapshots
+from storewright.sinks.landing import append_rows, land_json, read_landed_json, read_snapshots
 from storewright.sinks.store import TableStore
 from storewright.sources import catalogue
 from storewright.sources.database import ExportedTables
 from storewright.sources.landed import (
+    LOAD_AUDIT_SCHEMA,
     bronze_extract,
     read_extract,
     read_load_audit,
@@ -403,8 +404,9 @@ def _bronze(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {t: bronze_for(spark, root, t) for t in warehouse.SILVER_ORDER}
 
 
-def _fresh_store(spark: SparkSession, purpose: str) -> TableStore:
-    return TableStore(spark, new_work_dir(spark, purpose))
+def _fresh_store(spark: SparkSession, purpose: str, work: str | None = None) -> TableStore:
+    """The store in ``work``, which goes on with what is there, or a new one."""
+    return TableStore(spark, work or new_work_dir(spark, purpose))
 
 
 def order_items_daily_merge(spark: SparkSession, root: str, day: str = MERGE_DAY) -> DataFrame:
@@ -436,19 +438,19 @@ def compact_order_items(spark: SparkSession, root: str) -> DataFrame:
     return write_clustered(store, "order_items_clustered", versions, "order_id", "product_id")
 
 
-def refresh_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Build the eight silver tables in a fresh store; rows, active and quarantined rows per table."""
+def refresh_silver(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Apply all pending batches to the eight silver tables in ``work``; rows, active and quarantined rows per table."""
     use_utc(spark)
-    store = _fresh_store(spark, "silver")
+    store = _fresh_store(spark, "silver", work)
     bronze = _bronze(spark, root)
     warehouse.refresh_silver(store, bronze)
     return warehouse.silver_counts(spark, warehouse.silver_tables(store, bronze))
 
 
-def daily_refresh(spark: SparkSession, root: str, as_of: str = RUN_DATE) -> DataFrame:
-    """Bronze, silver and the five gold marts in a fresh store; rows per mart."""
+def daily_refresh(spark: SparkSession, root: str, as_of: str = RUN_DATE, work: str | None = None) -> DataFrame:
+    """Bronze, silver and the five gold marts in ``work``; rows per mart.  A run after a stop repeats no applied batch."""
     use_utc(spark)
-    store = _fresh_store(spark, "warehouse")
+    store = _fresh_store(spark, "warehouse", work)
     bronze = _bronze(spark, root)
     warehouse.refresh_silver(store, bronze)
     marts = warehouse.refresh_gold(store, warehouse.silver_tables(store, bronze), as_of)
@@ -590,38 +592,62 @@ def load_run_log(spark: SparkSession, root: str, day: str = REVIEW_DAY) -> DataF
     return ingest.run_log_report(spark, paths.run_log)
 
 
-def continued_daily_runs(spark: SparkSession, root: str, runs: tuple[str, ...] = CONTINUED_RUNS) -> DataFrame:
-    """Extract what changed since the run before and continue one warehouse, run after run; counts per run and table."""
+def _since(audit: list, table: str, run_at: dt.datetime) -> dt.datetime:
+    """Where the run at ``run_at`` goes on: just before the last change that earlier runs have extracted."""
+    marks = [r.high_watermark for r in audit if r.tablename == table and r.high_watermark and r.load_timestamp.astimezone(dt.timezone.utc) < run_at]
+    overlap = dt.timedelta(seconds=control.OVERLAP_SECONDS)
+    return max([_instant(control.EPOCH_DEFAULT), *(m.astimezone(dt.timezone.utc) - overlap for m in marks)])
+
+
+def _versions_by_run(history: DataFrame, runs: list[dt.datetime]) -> list[tuple[int, int, int]]:
+    """Versions that each run opened, closed and left active."""
+    start, end = F.col("effective_start_date"), F.col("effective_end_date")
+    counts = []
+    for at in map(F.lit, runs):
+        counts += [F.count_if(start == at), F.count_if(end == at), F.count_if((start <= at) & (end.isNull() | (end > at)))]
+    found = history.agg(*[c.alias(f"n{i}") for i, c in enumerate(counts)]).first()
+    return [tuple(found[i : i + 3]) for i in range(0, len(found), 3)]
+
+
+def continued_daily_runs(
+    spark: SparkSession, root: str, runs: tuple[str, ...] = CONTINUED_RUNS, work: str | None = None
+) -> DataFrame:
+    """Extract what changed since the run before and continue one warehouse, run after run; counts per run and table.
+
+    The runs that the audit in ``work`` has as finished are left out.  One that
+    was stopped is repeated; what it has landed and applied already stays.
+    """
     use_utc(spark)
-    work = new_work_dir(spark, "continued-runs")
-    store, source = TableStore(spark, f"{work}/warehouse"), _export_source(spark, root)
-    rows = []
-    since = dict.fromkeys(CHANGE_TABLES, _instant(control.EPOCH_DEFAULT))
-    for run_at in map(_instant, runs):
-        bronze = {}
+    work = work or new_work_dir(spark, "continued-runs")
+    paths, store, source = ingest.LandingPaths.under(work), TableStore(spark, f"{work}/warehouse"), _export_source(spark, root)
+    times = [_instant(r) for r in runs]
+    for run_at in times:
+        audit = ingest.read_audit(spark, paths).collect()  # one small row for each run and table
+        if any(r.load_timestamp.astimezone(dt.timezone.utc) == run_at for r in audit):
+            continue
+        bronze, rows = {}, []
         for t in CHANGE_TABLES:
-            column = CHANGE_COLUMN[t]
-            change = source.change_time(column)
-            changed = source.scan(t, column, since[t]).filter(change <= F.lit(run_at))
-            landed = land_json(changed, f"{work}/landing", t, run_at, change=change)
-            bronze[t] = read_landed_json(spark, f"{work}/landing", t, EXTRACT_SCHEMAS[t])
-            result = warehouse.apply_pending(store, t, bronze[t])
-            history = warehouse.read_history(store, t, history_source(bronze[t], t).schema)
-            actions = {}
-            if result.applied:
-                touched = warehouse.touched_versions(store, t, result)
-                actions = {r["action"]: r["count"] for r in touched.groupBy("action").count().collect()}
-            rows.append((run_at, t, since[t], landed.rows, actions.get("opened", 0), actions.get("closed", 0), current(history).count()))
-            if landed.high_watermark:
-                seen = landed.high_watermark.astimezone(dt.timezone.utc) - dt.timedelta(seconds=control.OVERLAP_SECONDS)
-                since[t] = max(since[t], seen)
+            change = source.change_time(CHANGE_COLUMN[t])
+            changed = source.scan(t, CHANGE_COLUMN[t], _since(audit, t, run_at)).filter(change <= F.lit(run_at))
+            landed = land_json(changed, paths.landing, t, run_at, change=change)
+            bronze[t] = read_landed_json(spark, paths.landing, t, EXTRACT_SCHEMAS[t])
+            warehouse.apply_pending(store, t, bronze[t])
+            rows.append((t, control.INCREMENTAL, landed.rows, run_at, control.SUCCESS, landed.high_watermark))
         for t in warehouse.LOOKUP_TABLES:
             bronze[t] = bronze_for(spark, root, t)
             warehouse.replace_lookup(store, t, bronze[t])
         bronze["customer_reviews"] = bronze_for(spark, root, "customer_reviews").filter(F.col("snapshot_date") <= F.lit(run_at.date()))
         warehouse.apply_pending(store, "customer_reviews", bronze["customer_reviews"])
         warehouse.refresh_gold(store, warehouse.silver_tables(store, bronze), f"{run_at:%Y-%m-%d}")
-    return spark.createDataFrame(rows, (
+        append_rows(spark, paths.audit, rows, LOAD_AUDIT_SCHEMA)
+
+    audit, out = ingest.read_audit(spark, paths).collect(), []
+    extracted = {(r.load_timestamp.astimezone(dt.timezone.utc), r.tablename): r.record_count for r in audit}
+    for t in CHANGE_TABLES:
+        schema = history_source(read_landed_json(spark, paths.landing, t, EXTRACT_SCHEMAS[t]), t).schema
+        counts = _versions_by_run(warehouse.read_history(store, t, schema), times)
+        out += [(at, t, _since(audit, t, at), extracted[at, t], *n) for at, n in zip(times, counts)]
+    return spark.createDataFrame(out, (
         "run_at timestamp, tablename string, since timestamp, record_count long, opened_versions long, closed_versions long, active_versions long"
     ))
 
