@@ -26,6 +26,23 @@ def _maybe_current(df: DataFrame, current_only: bool) -> DataFrame:
     return current(df) if current_only else df
 
 
+def _sales_facts(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Units and exact amount per order day, product and customer."""
+    o = orders.select("order_id", "order_date", "customer_id")
+    i = items.select("order_id", "product_id", "quantity", line_amount("price", "quantity").alias("amount"))
+    return (
+        i.join(o, "order_id")
+        .groupBy("order_date", "product_id", "customer_id")
+        .agg(F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"))
+    )
+
+
+def _named_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    p = products.select("product_id", F.col("name").alias("product_name"), "category_id")
+    c = categories.select("category_id", F.col("name").alias("category_name"))
+    return p.join(c, "category_id")
+
+
 def sales_lines(orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Sale facts joined to their order, product and category (inner joins).
 
@@ -36,26 +53,27 @@ def sales_lines(orders: DataFrame, items: DataFrame, products: DataFrame, catego
     Every consumer sums ``quantity`` and ``amount`` and counts distinct
     ``customer_id``, which these partial rows preserve exactly.
     """
-    o = orders.select("order_id", "order_date", "customer_id")
-    i = items.select("order_id", "product_id", "quantity", line_amount("price", "quantity").alias("amount"))
-    facts = (
-        i.join(o, "order_id")
-        .groupBy("order_date", "product_id", "customer_id")
-        .agg(F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"))
-    )
-    p = products.select("product_id", F.col("name").alias("product_name"), "category_id")
-    c = categories.select("category_id", F.col("name").alias("category_name"))
-    return facts.join(p, "product_id").join(c, "category_id")
+    return _sales_facts(orders, items).join(_named_products(products, categories), "product_id")
+
 
+def daily_sales(orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The sales mart from the versions to count.
 
-def sales_from_lines(lines: DataFrame) -> DataFrame:
+    Sales are summed and buyers counted per day and product before the names
+    join, so no task groups by names or holds one for each buyer.  Where the
+    lookups repeat a product, its sales count once for each repeat.
+    """
+    per_product = (
+        _sales_facts(orders, items)
+        .groupBy("order_date", "product_id")
+        .agg(F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"), F.count("customer_id").alias("unique_customers"))
+    )
+    named = _named_products(products, categories)
+    named = named.groupBy(*named.columns).agg(F.count(F.lit(1)).alias("repeats"))
     return (
-        lines.groupBy("order_date", "category_id", "category_name", "product_id", "product_name")
-        .agg(
-            F.sum("quantity").alias("total_units_sold"),
-            round_money(F.sum("amount")).alias("total_sales"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-        )
+        per_product.join(named, "product_id")
+        .withColumn("total_units_sold", F.col("quantity") * F.col("repeats"))
+        .withColumn("total_sales", round_money(F.col("amount") * F.col("repeats")))
         .select(*SALES_COLUMNS)
     )
 
@@ -72,14 +90,12 @@ def sales_summary(
     Only active order versions take part; item versions are all counted
     unless ``current_only``.
     """
-    lines = sales_lines(current(orders), _maybe_current(items, current_only), products, categories)
-    return sales_from_lines(lines)
+    return daily_sales(current(orders), _maybe_current(items, current_only), products, categories)
 
 
 def sales_summary_as_of(orders, items, products, categories, instant) -> DataFrame:
     """The sales mart from the order and item versions valid at ``instant``."""
-    lines = sales_lines(valid_at(orders, instant), valid_at(items, instant), products, categories)
-    return sales_from_lines(lines)
+    return daily_sales(valid_at(orders, instant), valid_at(items, instant), products, categories)
 
 
 def customer_engagement(
