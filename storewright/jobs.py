@@ -652,6 +652,15 @@ def continued_daily_runs(
     ))
 
 
+def _changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that ``after`` has more or less often than ``before``, once for each time, with ``action``."""
+    both = before.withColumn("times", F.lit(-1)).unionByName(after.withColumn("times", F.lit(1)))
+    changed = both.groupBy(*before.columns).agg(F.sum("times").alias("times")).filter("times != 0")
+    action = F.when(F.col("times") > 0, "added").otherwise("removed").alias("action")
+    repeats = F.explode(F.array_repeat(action, F.abs("times").cast("int"))).alias("action")
+    return changed.select(repeats, *before.columns)
+
+
 def backfill_order_items(spark: SparkSession, root: str, late: tuple[str, ...] = LATE_BATCHES) -> DataFrame:
     """Apply the order-line batches of the ``late`` days after all others; the versions this removes and adds."""
     use_utc(spark)
@@ -663,8 +672,7 @@ def backfill_order_items(spark: SparkSession, root: str, late: tuple[str, ...] =
     before = warehouse.read_history(store, "order_items", schema)
     warehouse.apply_pending(store, "order_items", bronze)
     after = warehouse.read_history(store, "order_items", schema)
-    changes = before.exceptAll(after).select(F.lit("removed").alias("action"), "*")
-    return changes.unionByName(after.exceptAll(before).select(F.lit("added").alias("action"), "*"))
+    return _changed_rows(before, after)
 
 
 # ---------------------------------------------------------------- insights

@@ -141,11 +141,7 @@ def merge_batches(
     # One row per key and batch: greatest by the preference order, then by
     # the remaining columns so the pick is deterministic.
     rest = [c for c in cols if c not in spec.prefer]
-    rank = F.struct(
-        *[F.col(c).alias(f"p{i}") for i, c in enumerate(spec.prefer)],
-        *[F.col(c).alias(f"r{i}") for i, c in enumerate(rest)],
-        F.struct(*cols).alias("v"),
-    )
+    rank = F.struct(*spec.prefer, *rest)
     picked = (
         source.filter(present)
         .groupBy(*keys, "at")
@@ -156,7 +152,7 @@ def merge_batches(
                 F.col("at").alias("b"),
                 F.lit(False).alias("seed"),
                 F.col("at").alias("start"),
-                F.col("m.v").alias("v"),
+                F.struct(*[F.col("m")[c].alias(c) for c in cols]).alias("v"),
             ).alias("e"),
         )
     )

@@ -116,7 +116,7 @@ def repair(store: TableStore, table: str, source: DataFrame, at: dt.datetime) ->
     if spec.required:
         opened = opened.withColumn("is_quarantined", quarantine_flag(spec.required))
     kept = active.join(drift, keys, "left_anti").select(schema.names).unionByName(opened.select(schema.names))
-    store.commit_history_run(table, ended.select(schema.names), kept, (time,), spec.partition_by, spec.cluster_by)
+    store.commit_history_run(table, ended.select(schema.names).unionByName(kept), (time,), spec.partition_by, spec.cluster_by)
     left = differing_ranges(store.history_slices(table, schema)[0], source, spec)
     if left:
         raise RuntimeError(f"{table} still differs from its source in key ranges {left[:3]}")

@@ -64,7 +64,7 @@ def _time(column: str = "at") -> F.Column:
 
 def _batch_times(source: DataFrame) -> list[str]:
     """Apply times of a source's batches, oldest first (one small row each)."""
-    return sorted(r[0] for r in source.select(_time()).distinct().collect() if r[0] is not None)
+    return sorted(r[0] for r in source.select("at").distinct().select(_time()).collect() if r[0] is not None)
 
 
 def _only_new_files(bronze: DataFrame, applied: set[str]) -> DataFrame:
@@ -116,7 +116,7 @@ def apply_pending(
     active, closed_before, last = store.history_slices(table, history_schema(spec, source.schema))
     if last is None:
         merged = merge_batches(pending, spec, None, null_safe).drop("_seed")
-        store.commit_history_run(table, merged.filter("not is_active"), merged.filter("is_active"), times, **layout)
+        store.commit_history_run(table, merged, times, **layout)
         return MergeResult(table, tuple(times))
 
     touched, untouched = _touched_split(active, pending, spec)
@@ -126,12 +126,10 @@ def apply_pending(
         again, _ = _touched_split(known, pending, spec)
         keyless = pending.filter(~key_present(spec))  # these rows open versions of their own
         merged = merge_batches(again.unionByName(keyless), spec, None, null_safe).drop("_seed")
-        closed = merged.filter("not is_active").unionByName(_touched_split(closed_before, pending, spec)[1])
+        merged = merged.unionByName(_touched_split(closed_before, pending, spec)[1])
     else:
         merged = merge_batches(pending, spec, touched, null_safe).drop("_seed")
-        closed = merged.filter("not is_active")
-    new_active = merged.filter("is_active").unionByName(untouched.select(*merged.columns))
-    store.commit_history_run(table, closed, new_active, times, restarts=late, **layout)
+    store.commit_history_run(table, merged.unionByName(untouched), times, restarts=late, **layout)
     return MergeResult(table, tuple(times), late)
 
 

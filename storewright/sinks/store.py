@@ -168,19 +168,18 @@ class TableStore:
     def commit_history_run(
         self,
         table: str,
-        closed: DataFrame,
-        active: DataFrame,
+        versions: DataFrame,
         applied,
         partition_by: tuple[str, ...] = (),
         cluster_by: tuple[str, ...] = (),
         restarts: bool = False,
     ) -> Commit:
-        """Write one apply run: the versions it closed and the whole new active slice.
+        """Write one apply run: ``versions`` has those it closed and all active ones.
 
-        With ``restarts``, ``closed`` holds all closed versions and replaces those written before.
+        With ``restarts`` it has all closed versions, which replace those written before.
         """
         attempt, data = self._new_attempt(table)
-        rows = closed.withColumn("slice", F.lit("closed")).unionByName(active.withColumn("slice", F.lit("active")))
+        rows = versions.withColumn("slice", F.when(F.col("is_active"), "active").otherwise("closed"))
         # Both slices are always present so readers never miss a folder.  An
         # empty slice gets an empty file in the same folder layout (a NULL
         # partition), so slices of many commits can be read together.
@@ -193,7 +192,7 @@ class TableStore:
                 self.spark.read.parquet(marker).schema
             except AnalysisException:
                 target = _join(marker, *[f"{p}=__HIVE_DEFAULT_PARTITION__" for p in partition_by])
-                self.spark.createDataFrame([], closed.drop(*partition_by).schema).write.mode("errorifexists").parquet(
+                self.spark.createDataFrame([], versions.drop(*partition_by).schema).write.mode("errorifexists").parquet(
                     target
                 )
         return self._commit(table, attempt, data, applied, restarts)
