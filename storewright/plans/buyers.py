@@ -13,20 +13,21 @@ from pyspark.sql import functions as F
 
 WINDOWS = (1, 7, 28)
 DAILY_BUYERS = "day date, category_id long, block long, buyers binary"
+#: Bitmaps that a task sorts: 4 KB each, however little of the disk they take.
+TASK_BITMAPS = 1 << 14
 
 
 def daily_buyers(lines: DataFrame) -> DataFrame:
     """The bitmaps of each day and category; ``lines`` are joined sale lines.
 
     Lines without a day are left out.  A line without a customer makes its day
-    and category known, but adds no buyer.
+    and category known, but adds no buyer.  Customers are sent to their bitmap,
+    so it is made in one place, and no parts of it are held or sent.
     """
     block = F.coalesce(F.bitmap_bucket_number("customer_id"), F.lit(0).cast("long"))
-    return (
-        lines.filter("order_date is not null")
-        .groupBy(F.col("order_date").alias("day"), "category_id", block.alias("block"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("customer_id")).alias("buyers"))
-    )
+    key = ["day", "category_id", "block"]
+    sold = lines.filter("order_date is not null").select(F.col("order_date").alias("day"), "category_id", block.alias("block"), "customer_id")
+    return sold.repartition(*key).groupBy(*key).agg(F.bitmap_construct_agg(F.bitmap_bit_position("customer_id")).alias("buyers"))
 
 
 def buyers_between(daily: DataFrame, first, last) -> DataFrame:
@@ -50,5 +51,8 @@ def rolling_buyers(daily: DataFrame, windows: tuple[int, ...] = WINDOWS) -> Data
     counts = [
         F.bitmap_count(F.bitmap_or_agg("buyers").over(in_order.rangeBetween(1 - n, 0))).alias(f"buyers_{n}d") for n in windows
     ]
-    found = listed.join(daily, ["day", *key], "left").select("day", "category_id", *counts)
+    tasks = max(daily.sparkSession.sparkContext.defaultParallelism, -(-daily.count() // TASK_BITMAPS))
+    rows = daily.select("day", *key, "buyers").unionByName(listed, allowMissingColumns=True).repartition(tasks, *key)
+    found = rows.select("day", *key, *counts)  # a day with buyers is there twice, with the same counts
+    found = found.groupBy("day", *key).agg(*[F.max(f"buyers_{n}d").alias(f"buyers_{n}d") for n in windows])
     return found.groupBy("day", "category_id").agg(*[F.sum(f"buyers_{n}d").alias(f"buyers_{n}d") for n in windows])

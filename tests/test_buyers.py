@@ -55,3 +55,9 @@ def test_rolling_buyers_of_an_export(spark):
     recent = {r for r in expected([r for r in lines if r[0] >= days[0]]) if r[0] >= days[0] + dt.timedelta(days=27)}
     found = {tuple(r) for r in jobs.rolling_category_buyers(spark, folder).collect() if r["day"] >= days[0] + dt.timedelta(days=27)}
     assert recent and found == recent
+
+
+def test_no_parts_of_bitmaps_are_sent(spark):
+    lines = spark.createDataFrame([(dt.date(2025, 1, 1), 1, 7)], "order_date date, category_id long, customer_id long")
+    plan = buyers.daily_buyers(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_bitmap_construct_agg" in plan.split("Exchange")[0]
