@@ -17,17 +17,22 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
-# Shuffled data that a task takes, unless the session says otherwise.  It is
-# compressed: rows take many times as much memory while they are sorted or grouped.
-TASK_INPUT = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m"
+# Data that a task takes from files and shuffles, unless the session says
+# otherwise.  It is compressed: rows take many times as much memory while they
+# are sorted or grouped.
+TASK_INPUT = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session, also one passed in by a caller."""
     for k, v in REQUIRED_CONF.items():
         spark.conf.set(k, v)
-    if spark.conf.get(TASK_INPUT[0], None) is None:
-        spark.conf.set(*TASK_INPUT)
+    for k, v in TASK_INPUT.items():
+        if spark.conf.get(k, None) is None:
+            spark.conf.set(k, v)
     return spark
 
 

@@ -35,12 +35,12 @@ def test_names_are_no_part_of_the_groups_of_buyers(mart):
     assert groups and not [g for g in groups if "order_date" in g and "name" in g]
 
 
-def test_tasks_take_little_shuffled_data_unless_the_session_says_otherwise(spark):
-    key, small = session.TASK_INPUT
+@pytest.mark.parametrize("key", session.TASK_INPUT)
+def test_tasks_take_little_data_unless_the_session_says_otherwise(spark, key):
     before = spark.conf.get(key, None)
     try:
         spark.conf.unset(key)
-        assert session.use_utc(spark).conf.get(key) == small
+        assert session.use_utc(spark).conf.get(key) == session.TASK_INPUT[key]
         spark.conf.set(key, "32m")
         assert session.use_utc(spark).conf.get(key) == "32m"
     finally:
