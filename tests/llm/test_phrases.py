@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from storewright.llm import phrases
@@ -67,3 +68,22 @@ def test_long_texts_are_read_in_parts(monkeypatch):
     whole = phrases.word_ids(text, phrases._Words())
     monkeypatch.setattr(phrases, "PART_BYTES", 10)
     assert phrases.word_ids(text, phrases._Words()).tolist() == whole.tolist()
+
+
+def test_a_task_sends_each_phrase_once():
+    counts = phrases._Counts()
+    for _ in range(3):
+        counts.add("en", np.array([7, 9], "u8"), np.array([[1, 2], [3, 4]], "u8"), np.array([2, 1]))
+    counts.add("de", np.array([7], "u8"), np.array([[1, 2]], "u8"), np.array([5]))
+    sent = [row for batch in counts.batches() for row in batch.to_pylist()]
+    pair = lambda *ids: np.array(ids, "u8").tobytes()
+    assert [(r["lang"], r["phrase"], r["n"]) for r in sent] == [("en", pair(1, 2), 6), ("en", pair(3, 4), 3), ("de", pair(1, 2), 5)]
+    assert counts.size == 0 and not list(counts.batches())
+
+
+def test_counts_that_a_task_cannot_hold_are_passed_on(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "HELD", 4)
+    monkeypatch.setattr(phrases, "WORDS", 50)
+    rows = made_up_rows()[:150]
+    docs = spark.createDataFrame([(i, *r, "x", "y", "z") for i, r in enumerate(rows)], DOCS)
+    assert sorted(map(tuple, phrases.collocations(docs, 10, 4, 100).collect())) == by_brute_force(rows, 10, 4, 100)
