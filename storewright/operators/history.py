@@ -12,9 +12,8 @@ Applying N batches one by one would need N joins.  Instead, the merge groups
 each key's rows of all pending batches into one short array, ordered by
 batch, and runs the rule as a fold (``aggregate``) inside the JVM:
 
-1. ``groupBy(key, batch)`` keeps one row per key and batch (the in-batch
-   preference order); partial aggregation runs map-side, so a hot key is
-   shrunk before the shuffle.
+1. The rows are shuffled by key, once for all steps.  ``groupBy(key, batch)``
+   keeps one row per key and batch (the in-batch preference order).
 2. ``groupBy(key)`` collects at most one element per pending batch, plus the
    currently active version as a seed.  The array length is bounded by the
    number of batches applied in the run, not by the data.
@@ -138,42 +137,33 @@ def merge_batches(
         )
     )
 
-    # One row per key and batch: greatest by the preference order, then by
-    # the remaining columns so the pick is deterministic.
-    rest = [c for c in cols if c not in spec.prefer]
-    rank = F.struct(*spec.prefer, *rest)
-    picked = (
-        source.filter(present)
-        .groupBy(*keys, "at")
-        .agg(F.max(rank).alias("m"))
-        .select(
-            *keys,
-            F.struct(
-                F.col("at").alias("b"),
-                F.lit(False).alias("seed"),
-                F.col("at").alias("start"),
-                F.struct(*[F.col("m")[c].alias(c) for c in cols]).alias("v"),
-            ).alias("e"),
-        )
+    # All rows of a key are brought together once, as plain narrow rows; picking,
+    # collecting and folding them needs no further shuffle.
+    rows = source.filter(present).select(
+        *cols, F.col("at").alias("b"), F.lit(False).alias("seed"), F.col("at").alias("start")
     )
-
-    elements = picked
     passthrough = None
     if active is not None:
         seeds = active.filter(present).select(
-            *keys,
-            F.struct(
-                F.lit(None).cast("timestamp").alias("b"),
-                F.lit(True).alias("seed"),
-                F.col("effective_start_date").alias("start"),
-                F.struct(*cols).alias("v"),
-            ).alias("e"),
+            *cols, F.lit(None).cast("timestamp").alias("b"), F.lit(True).alias("seed"), F.col("effective_start_date").alias("start")
         )
-        elements = seeds.unionByName(picked)
+        rows = seeds.unionByName(rows)
         passthrough = active.filter(~present).select(
             *cols, *VALIDITY, F.lit(True).alias("_seed")
         )
 
+    # One row per key and batch: greatest by the preference order, then by
+    # the remaining columns so the pick is deterministic.
+    rest = [c for c in cols if c not in (*spec.prefer, *keys)]
+    elements = (
+        rows.repartition(*keys)
+        .groupBy(*keys, "b", "seed", "start")
+        .agg(F.max(F.struct(*spec.prefer, *rest)).alias("m"))
+        .select(*keys, F.struct(
+            "b", "seed", "start", F.struct(*[(F.col(c) if c in keys else F.col("m")[c]).alias(c) for c in cols]).alias("v")
+        ).alias("e"))
+    )
+
     element = elements.schema["e"].dataType
     version = T.StructType([*element.fields, T.StructField("end", T.TimestampType())])
     init = F.struct(F.lit(None).cast(element).alias("open"), F.array().cast(T.ArrayType(version)).alias("done"))

@@ -54,6 +54,9 @@ class MergeResult:
     rebuilt: bool = False  # a late batch changed versions that were closed before
 
 
+# Pending rows up to which their keys are sent to every task, and all others are left out of the merge.
+FEW_ROWS = 2_000_000
+
 # Apply times are kept as text in UTC, so they don't depend on the driver's time zone.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -62,9 +65,10 @@ def _time(column: str = "at") -> F.Column:
     return F.date_format(column, TIME_FORMAT)
 
 
-def _batch_times(source: DataFrame) -> list[str]:
-    """Apply times of a source's batches, oldest first (one small row each)."""
-    return sorted(r[0] for r in source.select("at").distinct().select(_time()).collect() if r[0] is not None)
+def _batches(source: DataFrame) -> tuple[list[str], int]:
+    """Apply times of a source's batches, oldest first (one small row each), and the number of rows in all of them."""
+    found = source.groupBy("at").count().select(_time().alias("at"), "count").collect()
+    return sorted({r["at"] for r in found if r["at"] is not None}), sum(r["count"] for r in found)
 
 
 def _only_new_files(bronze: DataFrame, applied: set[str]) -> DataFrame:
@@ -75,15 +79,16 @@ def _only_new_files(bronze: DataFrame, applied: set[str]) -> DataFrame:
     return bronze.filter(F.col("source_file").isin([r["source_file"] for r in files.collect() if r["at"] not in applied]))
 
 
-def _touched_split(active: DataFrame, source: DataFrame, spec: HistorySpec) -> tuple[DataFrame, DataFrame]:
+def _touched_split(active: DataFrame, source: DataFrame, spec: HistorySpec, few: bool) -> tuple[DataFrame, DataFrame]:
     """(active versions of keys the pending batches touch, all other active versions).
 
-    Keys are compared by an equi-join, so adaptive execution broadcasts the
-    pending keys when a daily batch is small and shuffles otherwise.  Active
-    rows with a NULL key never match and stay untouched.
+    The pending keys are sent to every task if they are ``few``, so the active
+    versions stay where they are.  Active rows with a NULL key never match and
+    stay untouched.
     """
     keys = list(spec.keys)
     pending = source.select(*keys).dropna().distinct()
+    pending = F.broadcast(pending) if few else pending
     touched = active.join(pending, keys, "left_semi")
     untouched = active.join(pending, keys, "left_anti")
     return touched, untouched
@@ -109,7 +114,7 @@ def apply_pending(
     pending = source.filter(~_time().isin([*applied])) if applied else source
     if until is not None:
         pending = pending.filter(F.to_date("at") <= F.lit(until))
-    times = _batch_times(pending)
+    times, count = _batches(pending)
     if not times:
         return MergeResult(table, ())
     layout = dict(partition_by=spec.partition_by, cluster_by=spec.cluster_by)
@@ -119,17 +124,20 @@ def apply_pending(
         store.commit_history_run(table, merged, times, **layout)
         return MergeResult(table, tuple(times))
 
-    touched, untouched = _touched_split(active, pending, spec)
-    late = times[0] < max(applied)
+    late, few = times[0] < max(applied), count <= FEW_ROWS
     if late:
         known = history_source(bronze, table).filter(_time().isin([*applied, *times]))
-        again, _ = _touched_split(known, pending, spec)
+        again, _ = _touched_split(known, pending, spec, few)
         keyless = pending.filter(~key_present(spec))  # these rows open versions of their own
         merged = merge_batches(again.unionByName(keyless), spec, None, null_safe).drop("_seed")
-        merged = merged.unionByName(_touched_split(closed_before, pending, spec)[1])
-    else:
-        merged = merge_batches(pending, spec, touched, null_safe).drop("_seed")
-    store.commit_history_run(table, merged.unionByName(untouched), times, restarts=late, **layout)
+        for kept in (closed_before, active):
+            merged = merged.unionByName(_touched_split(kept, pending, spec, few)[1])
+    elif few:
+        touched, untouched = _touched_split(active, pending, spec, few)
+        merged = merge_batches(pending, spec, touched, null_safe).drop("_seed").unionByName(untouched)
+    else:  # versions of other keys pass the merge unchanged, so the active ones are shuffled once
+        merged = merge_batches(pending, spec, active, null_safe).drop("_seed")
+    store.commit_history_run(table, merged, times, restarts=late, **layout)
     return MergeResult(table, tuple(times), late)
 
 
