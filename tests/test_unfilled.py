@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from storewright.streaming.unfilled import read_report, start_report
+from storewright.sinks.store import TableStore
+from storewright.streaming.unfilled import UnfilledOrders, first_days, read_report, start_report
 
 SCHEMA = "order_id long, is_line boolean, batch_date date"
 
@@ -40,3 +41,13 @@ def test_reports_are_the_same_in_one_go_and_over_restarts(spark, scratch_dir):
     assert _run(spark, f"{scratch_dir}/cut", range(2)) == []
     assert _run(spark, f"{scratch_dir}/cut", range(2, 4)) == EXPECTED
     assert _run(spark, f"{scratch_dir}/cut", range(4, 7)) == EXPECTED
+
+
+def test_a_repeated_micro_batch_reports_no_order_twice(spark, scratch_dir):
+    target = UnfilledOrders(TableStore(spark, scratch_dir), 2)
+    rows = [(1, False, _day(0)), (2, False, _day(1)), (2, True, _day(3)), (None, True, _day(3))]
+    batch = first_days(spark.createDataFrame(rows, SCHEMA))
+    assert "Python" not in batch._jdf.queryExecution().executedPlan().toString()
+    for epoch in (0, 0, 1):
+        target.process(batch, epoch)
+    assert sorted(map(tuple, read_report(spark, scratch_dir).collect())) == [(1, _day(0), _day(2))]
