@@ -30,10 +30,9 @@ def _stripe(rows: DataFrame, first: str, files: int, quantiles: list) -> Column:
     """The number of the stripe a row belongs to; rows without the key are in the first one."""
     stripes = min(isqrt(files), STEPS)
     cuts = sorted({quantiles[i * STEPS // stripes - 1] for i in range(1, stripes)}) if quantiles else []
-    if not cuts:
-        return F.lit(0)
     kind = rows.schema[first].dataType
-    return F.size(F.filter(F.array(*[F.lit(c).cast(kind) for c in cuts]), lambda cut: cut < F.col(first)))
+    passed = [F.coalesce(F.col(first) > F.lit(c).cast(kind), F.lit(False)).cast("int") for c in cuts]
+    return sum(passed, F.lit(0))
 
 
 def write_clustered(store: TableStore, table: str, rows: DataFrame, first: str, second: str, least_files: int = LEAST_FILES) -> DataFrame:
@@ -51,13 +50,14 @@ def write_clustered(store: TableStore, table: str, rows: DataFrame, first: str,
     striped = rows.withColumn("stripe", _stripe(rows, first, files, quantiles))
     striped.repartitionByRange(files, *order).sortWithinPartitions(*order).write.partitionBy("stripe").parquet(folder)
 
-    path = F.col("_metadata.file_path")
     stored = store.spark.read.schema(rows.schema).parquet(folder)
-    index = stored.groupBy(F.regexp_extract(path, "[^/]+/[^/]+$", 0).alias("file_name")).agg(
+    ranges = stored.groupBy(F.col("_metadata.file_path").alias("path")).agg(
         F.count(F.lit(1)).alias("row_count"),
         *[f(k).alias(f"{f.__name__}_{k}") for k in (first, second) for f in (F.min, F.max)],
-        F.lit(folder).alias("folder"),
     )
+    # Names are cut from the few paths that are left, not for each row.
+    name = F.substring_index("path", "/", -2).alias("file_name")
+    index = ranges.select(name, *ranges.columns[1:], F.lit(folder).alias("folder"))
     store.replace(_index(table), index)
     return store.read(_index(table)).drop("folder")
 
