@@ -22,3 +22,12 @@ def test_index_of_a_clustered_table_searches_no_paths(spark, scratch_dir, monkey
     found = write_clustered(TableStore(spark, scratch_dir), "t", spark.read.parquet(f"{scratch_dir}/rows"), "a", "b", 4).collect()
     assert "regexp" not in plan(written[0])
     assert sum(r.row_count for r in found) == 100 and all(r.file_name.startswith("stripe=") for r in found)
+
+
+def test_landed_batches_are_told_apart_without_searching_paths(spark, scratch_dir):
+    at, schema = dt.datetime(2025, 6, 5, 17, tzinfo=dt.timezone.utc), EXTRACT_SCHEMAS["categories"]
+    land_json(spark.createDataFrame([(1, "c", None)], schema), scratch_dir, "categories", at)
+    landed = read_landed_json(spark, scratch_dir, "categories", schema)
+    assert "regexp" not in plan(landed)
+    row = landed.first()
+    assert (row.source_file, row["at"].astimezone(dt.timezone.utc)) == ("categories_05062025.json", at)
