@@ -27,7 +27,7 @@ TOXIC_FROM = 0.7
 
 
 def ready(spark: SparkSession) -> None:
-    use_utc(spark)
+    use_utc(spark, fine_shuffles=False)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     # Workers on this machine find the package where this process does; a cluster has it installed or shipped.
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(storewright.__file__).parents[1]))

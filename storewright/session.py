@@ -25,12 +25,19 @@ TASK_INPUT = {
     "spark.sql.files.maxPartitionBytes": "16m",
 }
 
+# A shuffle is cut into this many parts, and small neighbours are joined up to
+# the size above.  With few parts a task's rows would grow with the tables.
+FINE_SHUFFLES = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "512"}
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session, also one passed in by a caller."""
+
+def use_utc(spark: SparkSession, fine_shuffles: bool = True) -> SparkSession:
+    """Apply the required settings to a session, also one passed in by a caller.
+
+    Without ``fine_shuffles`` the session's own number of shuffle partitions holds.
+    """
     for k, v in REQUIRED_CONF.items():
         spark.conf.set(k, v)
-    for k, v in TASK_INPUT.items():
+    for k, v in {**TASK_INPUT, **(FINE_SHUFFLES if fine_shuffles else {})}.items():
         if spark.conf.get(k, None) is None:
             spark.conf.set(k, v)
     return spark

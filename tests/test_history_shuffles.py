@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from storewright.operators.history import build_history
 from storewright.plans import warehouse
 from storewright.plans.silver import history_source
+from storewright.session import use_utc
 from storewright.sinks.store import TableStore
 from storewright.sources.landed import landed_schema
 from storewright.specs import HISTORIES
@@ -34,3 +37,11 @@ def test_large_and_small_batches_give_the_same_history(spark, scratch_dir, monke
     source = history_source(whole, "order_items")
     found, expected = warehouse.read_history(store, "order_items", source.schema), build_history(source, HISTORIES["order_items"])
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_shuffles_have_more_parts_than_the_session_has_partitions(spark):
+    use_utc(spark)
+    history = build_history(history_source(landed(spark, (1, 2)), "order_items"), HISTORIES["order_items"])
+    plan = history.groupBy("order_id").count()._jdf.queryExecution().executedPlan().toString()
+    parts = [int(n) for n in re.findall(r"hashpartitioning\(order\w*#\d+L?, (\d+)\)", plan)]
+    assert len(parts) == 2 and min(parts) > 8 == int(spark.conf.get("spark.sql.shuffle.partitions"))
