@@ -17,7 +17,7 @@ def _col(c) -> Column:
 def batch_date_of(file_col) -> Column:
     """Batch date encoded in a landing file name, NULL when it does not parse."""
     stamp = F.regexp_extract(_col(file_col), r"_([0-9]{8})\.json$", 1)
-    return F.try_to_date(F.nullif(stamp, F.lit("")), "ddMMyyyy")
+    return F.concat_ws("-", F.substring(stamp, 5, 4), F.substring(stamp, 3, 2), F.substring(stamp, 1, 2)).try_cast("date")
 
 
 def base_name(path_col) -> Column:

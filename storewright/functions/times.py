@@ -12,13 +12,9 @@ from pyspark.sql import functions as F
 # optional fraction of up to nine digits and a required offset.
 ISO_INSTANT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+    r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 )
 
-# Spark patterns: the first reads 'Z' and '+hh:mm', the second '+hh' and '+hhmm'.
-_COLON_OFFSET = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
-_PLAIN_OFFSET = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]X"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -28,14 +24,11 @@ def parse_instant(c) -> Column:
     """Strictly parse an ISO-8601 instant with offset; NULL on any failure.
 
     Impossible dates (Feb 30), missing offsets, a space instead of 'T',
-    bare dates, epoch numbers and empty strings all give NULL.
+    bare dates, epoch numbers and empty strings all give NULL.  The pattern
+    decides on the form, so a cast, which is much faster than a format, can read it.
     """
     s = _col(c)
-    parsed = F.coalesce(
-        F.try_to_timestamp(s, F.lit(_COLON_OFFSET)),
-        F.try_to_timestamp(s, F.lit(_PLAIN_OFFSET)),
-    )
-    return F.when(s.rlike(ISO_INSTANT_PATTERN), parsed)
+    return F.when(s.rlike(ISO_INSTANT_PATTERN), s.try_cast("timestamp"))
 
 
 def utc_date(c) -> Column:

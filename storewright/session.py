@@ -27,7 +27,11 @@ TASK_INPUT = {
 
 # A shuffle is cut into this many parts, and small neighbours are joined up to
 # the size above.  With few parts a task's rows would grow with the tables.
-FINE_SHUFFLES = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "512"}
+FINE_SHUFFLES = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "512",
+    # Rows that are sorted by their key already are grouped in that order, without a hash map and a second sort.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
+}
 
 
 def use_utc(spark: SparkSession, fine_shuffles: bool = True) -> SparkSession:

@@ -45,3 +45,12 @@ def test_shuffles_have_more_parts_than_the_session_has_partitions(spark):
     plan = history.groupBy("order_id").count()._jdf.queryExecution().executedPlan().toString()
     parts = [int(n) for n in re.findall(r"hashpartitioning\(order\w*#\d+L?, (\d+)\)", plan)]
     assert len(parts) == 2 and min(parts) > 8 == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_rows_of_a_key_are_sorted_once(spark):
+    use_utc(spark)
+    history = build_history(history_source(landed(spark, (1, 2)), "order_items"), HISTORIES["order_items"])
+    keyed = history.filter("order_item_id is not null")
+    keyed.collect()
+    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" in plan and "ObjectHashAggregate" not in plan.split("Initial Plan")[0]
